@@ -1,0 +1,14 @@
+WITH enc AS {{encounter_claims}},
+g AS (
+    SELECT encounter_class, count(*) AS encounters, sum(total_cost) AS cost,
+           count(total_cost) AS valued, sum(payer_coverage) AS covered, sum(patient_resp) AS resp
+    FROM enc GROUP BY encounter_class
+)
+SELECT encounter_class, CAST(encounters AS BIGINT) AS encounters,
+       CAST(round(cost, 0) AS DOUBLE) AS total_cost,
+       HALF_UP(cost, valued, 1, 0) AS avg_cost,
+       CAST(round(covered, 0) AS DOUBLE) AS payer_covered,
+       CAST(round(resp, 0) AS DOUBLE) AS patient_responsibility,
+       HALF_UP(cost, (SELECT sum(total_cost) FROM enc), 100, 1) AS pct_of_total_cost
+FROM g
+ORDER BY total_cost DESC NULLS LAST, encounter_class ASC NULLS FIRST

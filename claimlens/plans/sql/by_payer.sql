@@ -1,0 +1,13 @@
+WITH enc AS {{encounter_claims}},
+g AS (
+    SELECT payer_name, payer_type, count(*) AS encounters, sum(total_cost) AS cost,
+           sum(payer_coverage) AS covered, sum(patient_resp) AS resp
+    FROM enc GROUP BY payer_name, payer_type
+)
+SELECT payer_name, payer_type, CAST(encounters AS BIGINT) AS encounters,
+       CAST(round(cost, 0) AS DOUBLE) AS total_cost,
+       CAST(round(covered, 0) AS DOUBLE) AS payer_covered,
+       CAST(round(resp, 0) AS DOUBLE) AS patient_responsibility,
+       HALF_UP(covered, cost, 100, 1) AS pct_covered
+FROM g
+ORDER BY total_cost DESC NULLS LAST, payer_name ASC NULLS FIRST, payer_type ASC NULLS FIRST

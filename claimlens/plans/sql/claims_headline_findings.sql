@@ -1,0 +1,5 @@
+SELECT v.patients, v.encounters, v.claim_transactions,
+       c.total_billed, c.payer_covered, c.pct_payer, c.pct_patient,
+       k.top_patients, k.pct_of_patients, k.pct_of_total_cost AS cohort_pct_of_cost,
+       r.charge_lines, r.total_charged, r.total_paid, r.pct_paid
+FROM {{dataset_volume}} v, {{coverage_split}} c, {{cost_concentration}} k, {{charge_reconciliation}} r

@@ -1,0 +1,6 @@
+WITH enc AS {{encounter_claims}},
+t AS (SELECT round(sum(total_cost), 0) AS billed, round(sum(payer_coverage), 0) AS covered FROM enc)
+SELECT CAST(billed AS DOUBLE) AS total_billed, CAST(covered AS DOUBLE) AS payer_covered,
+       HALF_EVEN(covered, billed, 100) AS pct_payer,
+       HALF_EVEN(billed - covered, billed, 100) AS pct_patient
+FROM t

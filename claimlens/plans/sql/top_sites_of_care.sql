@@ -1,0 +1,4 @@
+SELECT encounter_class, total_cost, pct_of_total_cost
+FROM {{by_encounter_class}} r
+ORDER BY total_cost DESC NULLS LAST, encounter_class ASC NULLS FIRST
+LIMIT 3
