@@ -155,3 +155,227 @@ def claims_headline_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     t = _tables(spark, data_dir)
     return metrics.claims_headline_findings(
         t.patients, t.encounters, t.claims_transactions, _enc(t), _patient_cost(t))
+
+
+# Data-quality audits -----------------------------------------------------------
+
+def _all_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    from claimlens.sources.tables import CLAIMS_TABLES
+    t = _tables(spark, data_dir)
+    return {name: t.table(name) for name in CLAIMS_TABLES}
+
+
+def money_parse_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Present, blank, parsed and rejected values of every money column."""
+    from claimlens.plans import audits
+    return audits.money_parse_audit(_all_tables(spark, data_dir))
+
+
+def normalize_column_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed name of every source column."""
+    from claimlens.plans import audits
+    return audits.normalize_column_names(spark, _all_tables(spark, data_dir))
+
+
+def orphan_reference_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """NULL and dangling ids per id link."""
+    from claimlens.plans import audits
+    return audits.orphan_reference_audit(_all_tables(spark, data_dir))
+
+
+def duplicate_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repeated ids, exact repeats and conflicting versions per keyed table."""
+    from claimlens.plans import audits
+    return audits.duplicate_key_audit(_all_tables(spark, data_dir))
+
+
+def claim_patient_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Claim transactions whose patient differs from their encounter's."""
+    from claimlens.plans import audits
+    t = _tables(spark, data_dir)
+    return audits.claim_patient_consistency(t.claims_transactions, t.encounters)
+
+
+def encounters_after_death(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Encounters dated after the patient's death date."""
+    from claimlens.plans import audits
+    t = _tables(spark, data_dir)
+    return audits.encounters_after_death(t.encounters, t.patients)
+
+
+def procedure_description_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Label variants per procedure code."""
+    from claimlens.plans import audits
+    return audits.procedure_description_variants(_tables(spark, data_dir).claims_transactions)
+
+
+# Claim-line finance ------------------------------------------------------------
+
+def charge_settlement_by_charge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Charged, paid, adjusted, transferred and balance per charge id."""
+    from claimlens.plans import finance
+    return finance.charge_settlement(_tables(spark, data_dir).claims_transactions)
+
+
+def payment_gap_by_procedure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Charged versus paid per procedure code."""
+    from claimlens.plans import finance
+    return finance.payment_gap_by_procedure(_tables(spark, data_dir).claims_transactions)
+
+
+def encounter_charge_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Billed total against the sum of charge lines per encounter."""
+    from claimlens.plans import finance
+    t = _tables(spark, data_dir)
+    return finance.encounter_charge_reconciliation(t.encounters, t.claims_transactions)
+
+
+def outstanding_by_payer_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Open balances on charge lines by payer type."""
+    from claimlens.plans import finance
+    t = _tables(spark, data_dir)
+    return finance.outstanding_by_payer_type(t.claims_transactions, _enc(t))
+
+
+def posting_lag_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days from service to posting per transaction type."""
+    from claimlens.plans import finance
+    return finance.posting_lag_by_type(_tables(spark, data_dir).claims_transactions)
+
+
+def top_procedures_by_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 procedure codes collecting the most payments."""
+    from claimlens.plans import finance
+    return finance.top_procedures_by_payments(_tables(spark, data_dir).claims_transactions)
+
+
+def procedure_charges_by_site_of_care(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Charges per procedure code and site of care."""
+    from claimlens.plans import finance
+    t = _tables(spark, data_dir)
+    return finance.procedure_charges_by_site_of_care(t.claims_transactions, t.encounters)
+
+
+# Trends and payer classes ------------------------------------------------------
+
+def patient_yearly_cost(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Visits and cost per patient and service year."""
+    from claimlens.plans import trends
+    return trends.patient_yearly_cost(_tables(spark, data_dir).encounters)
+
+
+def first_visit_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cohorts by year of first visit through later years."""
+    from claimlens.plans import trends
+    return trends.first_visit_cohorts(_tables(spark, data_dir).encounters)
+
+
+def payer_mix_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cost and coverage by service year and payer type."""
+    from claimlens.plans import trends
+    return trends.payer_mix_by_year(_enc(_tables(spark, data_dir)))
+
+
+def spend_by_year_and_class(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spend by service year and site of care."""
+    from claimlens.plans import trends
+    return trends.spend_by_year_and_class(_enc(_tables(spark, data_dir)))
+
+
+def cost_by_payer_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cost, coverage and patients per payer type."""
+    from claimlens.plans import trends
+    return trends.cost_by_payer_type(_enc(_tables(spark, data_dir)))
+
+
+def coverage_by_class_and_payer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Coverage rate per site of care and payer."""
+    from claimlens.plans import trends
+    return trends.coverage_by_class_and_payer(_enc(_tables(spark, data_dir)))
+
+
+def spend_rollup_class_payer_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spend with site-of-care subtotals and a grand total."""
+    from claimlens.plans import trends
+    return trends.spend_rollup_class_payer_type(_enc(_tables(spark, data_dir)))
+
+
+def uninsured_patient_burden(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What uninsured encounters left each patient to pay."""
+    from claimlens.plans import trends
+    return trends.uninsured_patient_burden(_enc(_tables(spark, data_dir)))
+
+
+def condition_cost_by_payer_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Diagnosis cost split by payer type."""
+    from claimlens.plans import trends
+    t = _tables(spark, data_dir)
+    return trends.condition_cost_by_payer_type(t.conditions, _enc(t))
+
+
+def monthly_spend_running_total(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly spend with a running total."""
+    from claimlens.plans import trends
+    return trends.monthly_spend_running_total(_tables(spark, data_dir).encounters)
+
+
+def top_patients_per_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten costliest patients of each year."""
+    from claimlens.plans import trends
+    return trends.top_patients_per_year(_tables(spark, data_dir).encounters)
+
+
+def high_cost_persistence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Persistence of the costliest tenth from one year to the next."""
+    from claimlens.plans import trends
+    return trends.high_cost_persistence(_tables(spark, data_dir).encounters)
+
+
+def spend_by_organization(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spend and patients per care organization."""
+    from claimlens.plans import trends
+    return trends.spend_by_organization(_tables(spark, data_dir).encounters)
+
+
+def spend_by_encounter_reason(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Encounter cost by visit reason."""
+    from claimlens.plans import trends
+    return trends.spend_by_encounter_reason(_tables(spark, data_dir).encounters)
+
+
+# Utilization --------------------------------------------------------------------
+
+def patient_utilization_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Visits per site of care per patient."""
+    from claimlens.plans import utilization
+    return utilization.patient_utilization_profile(_tables(spark, data_dir).encounters)
+
+
+def patient_condition_burden(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Diagnoses, records and first onset per patient."""
+    from claimlens.plans import utilization
+    return utilization.patient_condition_burden(_tables(spark, data_dir).conditions)
+
+
+def visit_interval_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Return intervals per patient."""
+    from claimlens.plans import utilization
+    return utilization.visit_interval_stats(_tables(spark, data_dir).encounters)
+
+
+def payer_switching_patients(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Payer changes between consecutive visits per patient."""
+    from claimlens.plans import utilization
+    return utilization.payer_switching_patients(_tables(spark, data_dir).encounters)
+
+
+def care_episodes_30d(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Episodes of care split by 30-day gaps."""
+    from claimlens.plans import utilization
+    return utilization.care_episodes(_tables(spark, data_dir).encounters)
+
+
+def inpatient_readmissions_30d(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Inpatient readmissions within 30 days of discharge."""
+    from claimlens.plans import utilization
+    return utilization.inpatient_readmissions(_tables(spark, data_dir).encounters)

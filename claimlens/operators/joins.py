@@ -19,3 +19,19 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Dat
     if df.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(df)
     return df
+
+
+def join_on_keys(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
+    """Join on equal ``keys``, NULL matching NULL, keeping the left key columns.
+
+    The right side's keys are renamed before the join, so a right side
+    derived from the left (an aggregate joined back) resolves unambiguously.
+    """
+    renamed = right
+    for k in keys:
+        renamed = renamed.withColumnRenamed(k, f"_right_{k}")
+    cond = None
+    for k in keys:
+        m = F.col(k).eqNullSafe(F.col(f"_right_{k}"))
+        cond = m if cond is None else cond & m
+    return left.join(renamed, cond, how).drop(*[f"_right_{k}" for k in keys])

@@ -12,10 +12,13 @@ the same materialized order even if a task is retried.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from claimlens.operators.joins import join_on_keys
 from claimlens.session import ensure_checkpoint_dir
 
 _PART_BITS = 33  # monotonically_increasing_id keeps the partition id above bit 33
@@ -40,7 +43,7 @@ def _partition_offsets(positioned: DataFrame, sums: dict[str, Column] | None = N
     running = {"_rows": 0, **{n: 0 for n in names}}
     rows = []
     for r in per_part:
-        rows.append((int(r["_part"]), running["_rows"], *[running[n] for n in names]))
+        rows.append((int(r["_part"]), running["_rows"], *[Decimal(running[n]) for n in names]))
         running["_rows"] += int(r["_rows"])
         for n in names:
             running[n] = running[n] + (r[n] or 0)
@@ -79,3 +82,18 @@ def global_running_sum(df: DataFrame, order_cols: list[Column], value_col: str,
     return (out.withColumn(rank_name, F.col("_rows_before") + F.col("_local") + 1)
             .withColumn(sum_name, (F.col("_sum_before") + F.col("_local_sum")).cast("decimal(28,2)"))
             .drop("_mono", "_part", "_local", "_rows_before", "_sum_before", "_local_sum"))
+
+
+def grouped_row_number(df: DataFrame, group_cols: list[str], order_cols: list[Column],
+                       name: str = "row_number") -> DataFrame:
+    """``name`` = 1..n within each group, in the order of ``order_cols``.
+
+    Rows are numbered globally in (group, order) order, so one group can
+    span many range partitions; each group's first global position is then
+    subtracted.  Unlike a window partitioned by the group, a group holding a
+    third of all rows is not sorted in one task.
+    """
+    numbered = global_row_number(df, [F.asc_nulls_first(c) for c in group_cols] + list(order_cols), "_pos")
+    starts = numbered.groupBy(*group_cols).agg(F.min("_pos").alias("_start"))
+    joined = join_on_keys(numbered, starts, list(group_cols))
+    return joined.select(*df.columns, (F.col("_pos") - F.col("_start") + 1).alias(name))

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from claimlens.operators.joins import BROADCAST_MAX_ROWS
+from claimlens.operators.joins import BROADCAST_MAX_ROWS, join_on_keys
 from claimlens.session import ensure_checkpoint_dir
 
 BUCKETS = 1024
@@ -32,14 +32,6 @@ TOP_K_LIMIT = 10_000
 _ONE_GROUP = "_all_rows"
 
 
-def _key_match(left: DataFrame, right: DataFrame, keys: list[str]) -> Column:
-    cond = None
-    for k in keys:
-        c = left[k].eqNullSafe(right[k])
-        cond = c if cond is None else cond & c
-    return cond
-
-
 def value_at_rank(values: DataFrame, value_col: str, group_cols: list[str],
                   targets: DataFrame, max_rounds: int = 64) -> DataFrame:
     """Per group and target, the value at an ascending 1-based position.
@@ -63,8 +55,8 @@ def value_at_rank(values: DataFrame, value_col: str, group_cols: list[str],
         bounds = vals.groupBy(*keys).agg(F.min("_v").alias("_lo"), F.max("_v").alias("_hi"),
                                          F.count(F.lit(1)).alias("_n"))
         t = tgt.select(*keys, "target", F.col("position").cast("long").alias("_rank"))
-        state = (t.join(bounds, _key_match(t, bounds, keys), "inner")
-                 .select(*[t[k] for k in keys], "target", "_rank", "_lo", "_hi", "_n")
+        state = (join_on_keys(t, bounds, keys)
+                 .select(*keys, "target", "_rank", "_lo", "_hi", "_n")
                  .where((F.col("_rank") >= 1) & (F.col("_rank") <= F.col("_n")))
                  .drop("_n")
                  .checkpoint())
@@ -79,9 +71,9 @@ def value_at_rank(values: DataFrame, value_col: str, group_cols: list[str],
             # The state has one row per group and target; it is broadcast
             # when that count is small, else joined by group key.
             act = F.broadcast(act) if n_active <= BROADCAST_MAX_ROWS else act
-            hist = (vals.join(act, _key_match(vals, act, keys), "inner")
+            hist = (join_on_keys(vals, act, keys)
                     .where((F.col("_v") >= F.col("_lo")) & (F.col("_v") <= F.col("_hi")))
-                    .groupBy(*[act[k].alias(k) for k in keys], "target", "_rank", "_lo", "_hi", "_w",
+                    .groupBy(*keys, "target", "_rank", "_lo", "_hi", "_w",
                              F.call_function("div", F.col("_v") - F.col("_lo"), F.col("_w")).alias("_b"))
                     .agg(F.count(F.lit(1)).alias("_c")))
             w = (Window.partitionBy(*keys, "target").orderBy("_b")

@@ -1,0 +1,6 @@
+WITH enc AS {{encounter_claims}}
+SELECT c.CODE AS snomed_code, c.DESCRIPTION AS condition, enc.payer_type,
+       count(DISTINCT c.PATIENT) AS patients, count(*) AS records,
+       CAST(sum(enc.total_cost) AS DECIMAL(28,2)) AS encounter_cost
+FROM conditions c JOIN enc ON c.ENCOUNTER = enc.encounter_id
+GROUP BY c.CODE, c.DESCRIPTION, enc.payer_type

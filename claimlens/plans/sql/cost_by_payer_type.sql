@@ -1,0 +1,7 @@
+WITH enc AS {{encounter_claims}},
+g AS (SELECT payer_type, count(*) AS encounters, count(DISTINCT patient_id) AS patients,
+             CAST(sum(total_cost) AS DECIMAL(28,2)) AS total_cost,
+             CAST(sum(payer_coverage) AS DECIMAL(28,2)) AS payer_covered,
+             CAST(sum(patient_resp) AS DECIMAL(28,2)) AS patient_responsibility
+      FROM enc GROUP BY payer_type)
+SELECT *, HALF_UP(payer_covered, total_cost, 100, 1) AS pct_covered FROM g

@@ -1,0 +1,5 @@
+WITH enc AS {{encounter_claims}},
+g AS (SELECT encounter_class, payer_name, count(*) AS encounters, CAST(sum(total_cost) AS DECIMAL(28,2)) AS total_cost,
+             CAST(sum(payer_coverage) AS DECIMAL(28,2)) AS payer_covered
+      FROM enc GROUP BY encounter_class, payer_name)
+SELECT *, HALF_UP(payer_covered, total_cost, 100, 1) AS pct_covered FROM g

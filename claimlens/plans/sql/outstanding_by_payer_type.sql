@@ -1,0 +1,7 @@
+WITH enc AS {{encounter_claims}},
+tx AS (SELECT DISTINCT * FROM claims_transactions),
+ch AS (SELECT * FROM tx WHERE upper(trim(TYPE)) = 'CHARGE')
+SELECT enc.payer_type, count(*) AS charge_lines,
+       CAST(coalesce(sum(MONEY(ch.OUTSTANDING)), 0) AS DECIMAL(28,2)) AS outstanding
+FROM ch LEFT JOIN enc ON enc.encounter_id = ch.APPOINTMENTID
+GROUP BY enc.payer_type

@@ -1,0 +1,4 @@
+WITH enc AS {{encounter_claims}},
+g AS (SELECT year, payer_type, count(*) AS encounters, CAST(sum(total_cost) AS DECIMAL(28,2)) AS total_cost,
+             CAST(sum(payer_coverage) AS DECIMAL(28,2)) AS payer_covered FROM enc GROUP BY year, payer_type)
+SELECT *, HALF_UP(payer_covered, total_cost, 100, 1) AS pct_covered FROM g

@@ -1,0 +1,5 @@
+WITH enc AS {{encounter_claims}}
+SELECT year, encounter_class, count(*) AS encounters, CAST(sum(total_cost) AS DECIMAL(28,2)) AS total_cost,
+       CAST(sum(payer_coverage) AS DECIMAL(28,2)) AS payer_covered,
+       CAST(sum(patient_resp) AS DECIMAL(28,2)) AS patient_responsibility
+FROM enc GROUP BY year, encounter_class

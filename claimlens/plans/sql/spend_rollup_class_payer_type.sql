@@ -1,0 +1,10 @@
+WITH enc AS {{encounter_claims}}
+SELECT 2 AS level, encounter_class, payer_type, count(*) AS encounters,
+       CAST(sum(total_cost) AS DECIMAL(28,2)) AS total_cost, CAST(sum(payer_coverage) AS DECIMAL(28,2)) AS payer_covered
+FROM enc GROUP BY encounter_class, payer_type
+UNION ALL
+SELECT 1, encounter_class, NULL, count(*), CAST(sum(total_cost) AS DECIMAL(28,2)), CAST(sum(payer_coverage) AS DECIMAL(28,2))
+FROM enc GROUP BY encounter_class
+UNION ALL
+SELECT 0, NULL, NULL, count(*), CAST(sum(total_cost) AS DECIMAL(28,2)), CAST(sum(payer_coverage) AS DECIMAL(28,2))
+FROM enc

@@ -1,0 +1,4 @@
+WITH enc AS {{encounter_claims}}
+SELECT patient_id, count(*) AS encounters, CAST(sum(total_cost) AS DECIMAL(28,2)) AS total_cost,
+       CAST(sum(patient_resp) AS DECIMAL(28,2)) AS patient_responsibility
+FROM enc WHERE payer_type = 'Uninsured' GROUP BY patient_id
