@@ -379,3 +379,134 @@ def inpatient_readmissions_30d(spark: SparkSession, data_dir: str) -> DataFrame:
     """Inpatient readmissions within 30 days of discharge."""
     from claimlens.plans import utilization
     return utilization.inpatient_readmissions(_tables(spark, data_dir).encounters)
+
+
+# Cost distribution ---------------------------------------------------------------
+
+def encounter_cost_percentiles_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact encounter cost percentiles per site of care."""
+    from claimlens.plans import distribution
+    return distribution.encounter_cost_percentiles_by_class(_tables(spark, data_dir).encounters)
+
+
+def patient_cost_gini(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gini coefficient of patient cost."""
+    from claimlens.plans import distribution
+    return distribution.patient_cost_gini(_patient_cost(_tables(spark, data_dir)))
+
+
+def patient_cost_pareto_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cumulative cost share by patient rank."""
+    from claimlens.plans import distribution
+    return distribution.patient_cost_pareto_curve(_patient_cost(_tables(spark, data_dir)))
+
+
+def cost_rank_within_age_sex(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Patient cost rank within age band and sex."""
+    from claimlens.plans import distribution
+    return distribution.cost_rank_within_age_sex(_patient_cost(_tables(spark, data_dir)))
+
+
+def high_cost_cohort_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Diagnoses of the high-cost cohort."""
+    from claimlens.plans import distribution
+    t = _tables(spark, data_dir)
+    return distribution.high_cost_cohort_conditions(t.conditions, _patient_cost(t))
+
+
+def encounter_cost_outlier_trimming(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Encounter cost outliers by repeated three-sigma trimming per class."""
+    from claimlens.plans import distribution
+    return distribution.encounter_cost_outlier_trimming(_tables(spark, data_dir).encounters)
+
+
+# Approximate answers -----------------------------------------------------------
+
+def approx_distinct_patients_by_condition(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct patients per diagnosis code."""
+    from claimlens.plans import approx
+    return approx.approx_distinct_patients_by_condition(_tables(spark, data_dir).conditions)
+
+
+def approx_distinct_patients_by_procedure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct patients per procedure code."""
+    from claimlens.plans import approx
+    return approx.approx_distinct_patients_by_procedure(_tables(spark, data_dir).claims_transactions)
+
+
+def approx_patient_cost_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate quantiles of patient cost."""
+    from claimlens.plans import approx
+    return approx.approx_patient_cost_quantiles(_patient_cost(_tables(spark, data_dir)))
+
+
+def approx_top_decile_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate cost share of the costliest tenth."""
+    from claimlens.plans import approx
+    return approx.approx_top_decile_share(_patient_cost(_tables(spark, data_dir)))
+
+
+def sampled_spend_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spend by site of care from a 10% sample."""
+    from claimlens.plans import approx
+    return approx.sampled_spend_by_class(_tables(spark, data_dir).encounters)
+
+
+# Pipelines that write ------------------------------------------------------------
+
+def claims_raw_landing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land the raw tables as typed Parquet and audit row counts."""
+    from claimlens.plans import pipeline
+    from claimlens.session import run_folder
+    return pipeline.claims_raw_landing(spark, data_dir, run_folder(spark, "landing"))
+
+
+def claims_report_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the six reports as CSV folders and count rows written."""
+    from claimlens.plans import pipeline
+    from claimlens.session import run_folder
+    return pipeline.claims_report_export(spark, data_dir, run_folder(spark, "reports"))
+
+
+def csv_report_sink(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The site-of-care report written as CSV and read back as text."""
+    from claimlens.plans import pipeline
+    from claimlens.session import run_folder
+    report = reports.by_encounter_class(_enc(_tables(spark, data_dir)))
+    return pipeline.csv_report_sink(spark, report, run_folder(spark, "by_encounter_class_csv"))
+
+
+def register_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Register the two models as session views."""
+    from claimlens.plans import pipeline
+    return pipeline.register_views(spark, data_dir)
+
+
+def warehouse_inferred_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The six reports on type-inferred tables with calendar-year age."""
+    from claimlens.plans import pipeline
+    return pipeline.warehouse_inferred_reports(spark, data_dir)
+
+
+def dedup_claim_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Claim transactions without exact repeated rows, as written."""
+    from claimlens.plans import pipeline
+    from claimlens.session import run_folder
+    return pipeline.dedup_claim_transactions(
+        spark, _tables(spark, data_dir).claims_transactions, run_folder(spark, "claims_dedup"))
+
+
+def quarantine_invalid_encounters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarantined encounter rows with the rule each broke."""
+    from claimlens.plans import pipeline
+    from claimlens.session import run_folder
+    return pipeline.quarantine_invalid_encounters(
+        spark, _tables(spark, data_dir), run_folder(spark, "encounter_validation"))
+
+
+def encounter_upsert_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Encounters upserted by id into a keyed table."""
+    from claimlens.plans import pipeline
+    from claimlens.session import run_folder
+    return pipeline.encounter_upsert_merge(
+        spark, _tables(spark, data_dir).encounters, run_folder(spark, "encounter_merge"))

@@ -1,0 +1,6 @@
+SELECT 'by_encounter_class' AS report, (SELECT count(*) FROM {{by_encounter_class}} a) AS row_count
+UNION ALL SELECT 'by_payer', (SELECT count(*) FROM {{by_payer}} a)
+UNION ALL SELECT 'top_conditions_by_cost', (SELECT count(*) FROM {{top_conditions_by_cost}} a)
+UNION ALL SELECT 'high_cost_patients', (SELECT count(*) FROM {{high_cost_patients}} a)
+UNION ALL SELECT 'top_procedures_by_charges', (SELECT count(*) FROM {{top_procedures_by_charges}} a)
+UNION ALL SELECT 'cost_by_age_sex', (SELECT count(*) FROM {{cost_by_age_sex}} a)

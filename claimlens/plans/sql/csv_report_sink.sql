@@ -1,0 +1,5 @@
+SELECT encounter_class, CAST(encounters AS VARCHAR) AS encounters, CAST(total_cost AS VARCHAR) AS total_cost,
+       CAST(avg_cost AS VARCHAR) AS avg_cost, CAST(payer_covered AS VARCHAR) AS payer_covered,
+       CAST(patient_responsibility AS VARCHAR) AS patient_responsibility,
+       CAST(pct_of_total_cost AS VARCHAR) AS pct_of_total_cost
+FROM {{by_encounter_class}} r
