@@ -510,3 +510,72 @@ def encounter_upsert_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     from claimlens.session import run_folder
     return pipeline.encounter_upsert_merge(
         spark, _tables(spark, data_dir).encounters, run_folder(spark, "encounter_merge"))
+
+
+# Streams ------------------------------------------------------------------------------
+
+def _stream_of(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    from claimlens.streaming.claims_streams import read_stream, table_glob
+    return read_stream(spark, table_glob(data_dir, name), _tables(spark, data_dir).table(name).schema)
+
+
+def stream_spend_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running spend by site of care over the encounters stream."""
+    from claimlens.session import run_folder
+    from claimlens.streaming import claims_streams as cs
+    out = run_folder(spark, "stream_spend_by_class")
+    cs.complete_to_table(cs.spend_by_class_stream(_stream_of(spark, data_dir, "encounters")),
+                         f"{out}/table", f"{out}/checkpoint")
+    return spark.read.parquet(f"{out}/table")
+
+
+def stream_charge_totals_by_procedure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running charge totals per procedure, re-sent transactions counted once."""
+    from claimlens.session import run_folder
+    from claimlens.streaming import claims_streams as cs
+    cs.use_rocksdb_state(spark)
+    out = run_folder(spark, "stream_charge_totals_by_procedure")
+    cs.complete_to_table(cs.charge_totals_by_procedure_stream(_stream_of(spark, data_dir, "claims_transactions")),
+                         f"{out}/table", f"{out}/checkpoint")
+    return spark.read.parquet(f"{out}/table")
+
+
+def stream_daily_charge_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running charge totals per service day, late postings included."""
+    from claimlens.session import run_folder
+    from claimlens.streaming import claims_streams as cs
+    cs.use_rocksdb_state(spark)
+    out = run_folder(spark, "stream_daily_charge_totals")
+    cs.complete_to_table(cs.daily_charge_totals_stream(_stream_of(spark, data_dir, "claims_transactions")),
+                         f"{out}/table", f"{out}/checkpoint")
+    return spark.read.parquet(f"{out}/table")
+
+
+def stream_claims_landing_restartable(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Claim transactions landed continuously into a typed table."""
+    from claimlens.session import run_folder
+    from claimlens.streaming import claims_streams as cs
+    out = run_folder(spark, "stream_claims_landing")
+    cs.land_transactions(_stream_of(spark, data_dir, "claims_transactions"), f"{out}/table", f"{out}/checkpoint")
+    return spark.read.parquet(f"{out}/table")
+
+
+def stream_encounters_with_watermark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly encounter counts with a two-hour lateness watermark."""
+    from claimlens.session import run_folder
+    from claimlens.streaming import claims_streams as cs
+    out = run_folder(spark, "stream_hourly_encounters")
+    cs.append_to_table(cs.hourly_encounters_with_watermark(_stream_of(spark, data_dir, "encounters")),
+                       f"{out}/table", f"{out}/checkpoint")
+    return spark.read.parquet(f"{out}/table")
+
+
+def patient_cost_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The patient cost model kept current from the encounters stream."""
+    from claimlens.session import run_folder
+    from claimlens.streaming.claims_streams import table_glob
+    from claimlens.streaming.patient_cost_refresh import refresh_patient_cost
+    t = _tables(spark, data_dir)
+    out = run_folder(spark, "patient_cost_refresh")
+    return refresh_patient_cost(spark, t.patients, table_glob(data_dir, "encounters"), t.encounters.schema,
+                                f"{out}/model", f"{out}/checkpoint")

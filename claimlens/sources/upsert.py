@@ -30,15 +30,16 @@ def bucket_of(key: str, buckets: int):
 
 
 def upsert(batch: DataFrame, target: str, key: str, staging: str,
-           buckets: int = DEFAULT_BUCKETS) -> None:
+           buckets: int = DEFAULT_BUCKETS, bucket_key: str | None = None) -> None:
     """Insert new keys and replace stored rows of keys present in ``batch``.
 
     ``batch`` must hold one row per key (rows sharing a key are reduced to
-    one).  Rows with a NULL key are not stored.
+    one).  Rows with a NULL key are not stored.  Rows are bucketed by
+    ``bucket_key`` (default ``key``), which must be a function of the key.
     """
     spark = batch.sparkSession
     incoming = (batch.where(F.col(key).isNotNull()).dropDuplicates([key])
-                .withColumn("bucket", bucket_of(key, buckets)))
+                .withColumn("bucket", bucket_of(bucket_key or key, buckets)))
     if not _has_table(spark, target):
         incoming.write.mode("overwrite").partitionBy("bucket").parquet(target)
         return
