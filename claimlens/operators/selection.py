@@ -37,8 +37,9 @@ def value_at_rank(values: DataFrame, value_col: str, group_cols: list[str],
     """Per group and target, the value at an ascending 1-based position.
 
     ``values`` has ``group_cols`` and an integer ``value_col`` (NULLs are
-    ignored).  ``targets`` has ``group_cols``, a ``target`` label and a
-    ``position`` in 1..count of non-NULL values of the group; other
+    ignored).  ``targets`` has ``group_cols``, a ``target`` label (unique
+    within a group) and a ``position`` in 1..count of non-NULL values of
+    the group; other
     positions give no row.  Group keys match NULL-safely, so a NULL key is
     a group of its own.  Returns ``group_cols``, ``target``, ``value``.
     """

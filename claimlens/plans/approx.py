@@ -1,7 +1,8 @@
 """Fast approximate answers for very large exports.
 
-Distinct patients per code use HyperLogLog sketches (approx_count_distinct),
-which merge map-side and never hold a group's ids; patient cost quantiles use
+Distinct patients per code use HyperLogLog sketches (hll_sketch_agg), which
+merge map-side and never hold a group's ids; a sketch keeps exact coupons
+while a group is small and switches to registers as it grows; patient cost quantiles use
 Spark's quantile summaries (percentile_approx); the top-decile share uses an
 approximate cutoff instead of a global sort; spend by site of care can be
 estimated from a Bernoulli sample.
@@ -16,9 +17,9 @@ from claimlens.functions.money import parse_money
 from claimlens.plans.metrics import cohort_size
 from claimlens.plans.reports import charge_lines
 
-# Relative standard deviation of the distinct-count sketches (1%: estimates
-# fall within 5% of the truth with overwhelming probability).
-DISTINCT_RSD = 0.01
+# log2 of the sketch registers: 2^14 registers give a relative standard
+# error near 0.8%, so estimates fall within 5% with overwhelming probability.
+SKETCH_LG_K = 14
 # Accuracy of the quantile summaries: rank error at most n / QUANTILE_ACCURACY.
 QUANTILE_ACCURACY = 100_000
 QUANTILES = (0.5, 0.9, 0.99)
@@ -26,18 +27,22 @@ SAMPLE_FRACTION = 0.1
 SAMPLE_SEED = 20240101
 
 
+def _distinct_estimate(col: str):
+    return F.hll_sketch_estimate(F.hll_sketch_agg(F.col(col), SKETCH_LG_K)).cast("double").alias("patients_est")
+
+
 def approx_distinct_patients_by_condition(conditions: DataFrame) -> DataFrame:
     """Per diagnosis code: exact records and estimated distinct patients."""
     return conditions.where(F.col("CODE").isNotNull()).groupBy(F.col("CODE").alias("snomed_code")).agg(
         F.count(F.lit(1)).alias("records"),
-        F.approx_count_distinct("PATIENT", DISTINCT_RSD).cast("double").alias("patients_est"))
+        _distinct_estimate("PATIENT"))
 
 
 def approx_distinct_patients_by_procedure(claims: DataFrame) -> DataFrame:
     """Per procedure code on charge lines: exact lines and estimated patients."""
     return charge_lines(claims).groupBy(F.col("PROCEDURECODE").alias("procedure_code")).agg(
         F.count(F.lit(1)).alias("claim_lines"),
-        F.approx_count_distinct("PATIENTID", DISTINCT_RSD).cast("double").alias("patients_est"))
+        _distinct_estimate("PATIENTID"))
 
 
 def approx_patient_cost_quantiles(patient_costs: DataFrame, quantiles=QUANTILES) -> DataFrame:
