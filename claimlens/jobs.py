@@ -579,3 +579,19 @@ def patient_cost_incremental_refresh(spark: SparkSession, data_dir: str) -> Data
     out = run_folder(spark, "patient_cost_refresh")
     return refresh_patient_cost(spark, t.patients, table_glob(data_dir, "encounters"), t.encounters.schema,
                                 f"{out}/model", f"{out}/checkpoint")
+
+
+# Models --------------------------------------------------------------------------------
+
+def patient_cost_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Patients clustered into cost and utilization segments."""
+    from claimlens.plans import modeling
+    t = _tables(spark, data_dir)
+    return modeling.patient_cost_segments(t.patients, t.encounters)
+
+
+def high_cost_next_year_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scored examples of a next-year high-cost model with a held-out year."""
+    from claimlens.plans import modeling
+    t = _tables(spark, data_dir)
+    return modeling.high_cost_next_year_model(t.encounters, t.conditions)

@@ -94,3 +94,27 @@ def test_outlier_trimming_matches_brute_force(spark, scratch_dir):
                 del kept[i]
         want.update({i: None for i in kept})
     assert got == want
+
+
+def test_segments_cover_every_patient(spark, sf001):
+    from claimlens import jobs
+    seg = jobs.patient_cost_segments(spark, sf001).collect()
+    ids = [r["patient_id"] for r in seg]
+    assert len(ids) == len(set(ids)) == ClaimsTables(spark, sf001).patients.select("Id").distinct().count()
+    means = {}
+    for r in seg:
+        means.setdefault(r["segment"], []).append(float(r["total_cost"]))
+    visited = [sum(v) / len(v) for k, v in sorted(means.items()) if k > 0]
+    assert visited == sorted(visited)
+    assert all(float(r["total_cost"]) == 0 for r in seg if r["segment"] == 0)
+
+
+def test_next_year_model_beats_chance_on_held_out_year(spark, sf001):
+    from pyspark.ml.evaluation import BinaryClassificationEvaluator
+
+    from claimlens import jobs
+    scored = jobs.high_cost_next_year_model(spark, sf001)
+    test = scored.where("split = 'test'")
+    assert test.count() > 0 and scored.where("split = 'train'").count() > 0
+    auc = BinaryClassificationEvaluator(rawPredictionCol="probability", labelCol="label").evaluate(test)
+    assert auc > 0.6
