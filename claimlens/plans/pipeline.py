@@ -11,7 +11,7 @@ from __future__ import annotations
 from functools import reduce
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -55,13 +55,13 @@ def standard_reports(tables: ClaimsTables, age_rule: str = "elapsed") -> dict[st
 
 def export_reports(spark: SparkSession, reports_by_name: dict[str, DataFrame], out_dir: str) -> DataFrame:
     """Write each report as a CSV folder ``out_dir/<report>`` replacing earlier
-    output; returns (report, row_count) counted while writing."""
+    output; returns (report, row_count), the data rows read back from the
+    written folder."""
     counts = []
     for name, df in reports_by_name.items():
-        obs = Observation(f"rows_{name}")
-        write_csv(df.observe(obs, F.count(F.lit(1)).alias("rows")), f"{out_dir.rstrip('/')}/{name}",
-                  single_file=name in SINGLE_FILE_REPORTS)
-        counts.append((name, int(obs.get["rows"])))
+        path = f"{out_dir.rstrip('/')}/{name}"
+        write_csv(df, path, single_file=name in SINGLE_FILE_REPORTS)
+        counts.append((name, read_csv_text(spark, path).count()))
     return spark.createDataFrame(counts, "report string, row_count bigint")
 
 

@@ -37,19 +37,17 @@ def land_tables(spark: SparkSession, source_dir: str, target_dir: str,
                 tables=CLAIMS_TABLES, fmt: str = "parquet") -> DataFrame:
     """Land each raw table under ``target_dir/<table>`` and audit row counts.
 
-    Returns one row per table (``table_name``, ``row_count``) where the count
-    is observed while writing, so rows read equal rows written without a
-    second scan.  Tables are opened before anything is written, so a
-    missing one stops the run naming it and leaves no partial load.
+    Returns one row per table (``table_name``, ``row_count``): the rows of the
+    landed table as written, counted from the Parquet footers.  Landing
+    drops no row, so this is also the number of rows read.  Tables are
+    opened before anything is written, so a missing one stops the run
+    naming it and leaves no partial load.
     """
-    from pyspark.sql import Observation
-
     frames = {name: check_columns(read_table(spark, source_dir, name, fmt), name)
               for name in tables}
     counts = []
     for name, df in frames.items():
-        obs = Observation(f"landed_{name}")
-        observed = typed_table(df, name).observe(obs, F.count(F.lit(1)).alias("rows"))
-        observed.write.mode("overwrite").parquet(f"{target_dir.rstrip('/')}/{name}")
-        counts.append((name, int(obs.get["rows"])))
+        path = f"{target_dir.rstrip('/')}/{name}"
+        typed_table(df, name).write.mode("overwrite").parquet(path)
+        counts.append((name, spark.read.parquet(path).count()))
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
