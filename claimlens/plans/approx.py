@@ -73,11 +73,14 @@ def approx_top_decile_share(patient_costs: DataFrame, fraction: float = 0.10) ->
     cutoff = patient_costs.agg(F.percentile_approx(
         F.col("total_cost").cast("double"), max(0.0, 1.0 - k / n), QUANTILE_ACCURACY)).scalar()
     cost = F.col("total_cost").cast("double")
+    patient_costs = patient_costs.withColumn("_cutoff", cutoff)
+    cutoff = F.col("_cutoff")
     stats = patient_costs.agg(
         F.sum(cost).alias("_total"),
         F.sum(F.when(cost > cutoff, cost).otherwise(0.0)).alias("_above"),
-        F.count(F.when(cost > cutoff, 1)).alias("_n_above"))
-    top_sum = F.col("_above") + (F.lit(k) - F.col("_n_above")) * cutoff
+        F.count(F.when(cost > cutoff, 1)).alias("_n_above"),
+        F.first("_cutoff").alias("_cut"))
+    top_sum = F.col("_above") + (F.lit(k) - F.col("_n_above")) * F.col("_cut")
     return stats.select(
         F.lit(n).cast("long").alias("patients"), F.lit(k).cast("long").alias("top_patients"),
         F.when(F.col("_total") != 0, top_sum * 100 / F.col("_total")).alias("share_est"))

@@ -68,7 +68,8 @@ def patient_cost_pareto_curve(patient_costs: DataFrame) -> DataFrame:
              F.asc_nulls_first("age")]
     curve = global_running_sum(patient_costs.select("patient_id", "gender", "age", "total_cost"), order,
                                "total_cost", rank_name="rank", sum_name="cumulative_cost")
-    t = totals.agg(F.struct(F.first("_n").alias("n"), F.first("_sum").alias("s"))).scalar()
+    t = F.col("_t")
+    curve = curve.withColumn("_t", totals.agg(F.struct(F.first("_n").alias("n"), F.first("_sum").alias("s"))).scalar())
     return curve.select(
         F.col("rank").cast("long").alias("rank"), "patient_id", "total_cost", "cumulative_cost",
         F.when(t["s"] != 0, F.col("cumulative_cost").cast("double") * 100 / t["s"].cast("double"))
@@ -104,7 +105,9 @@ def high_cost_cohort_conditions(conditions: DataFrame, patient_costs: DataFrame)
     rows = conditions.join(broadcast_if_small(cohort), F.col("PATIENT") == F.col("_pid"), "left_semi")
     g = rows.groupBy(F.col("CODE").alias("snomed_code"), F.col("DESCRIPTION").alias("condition")).agg(
         F.countDistinct("PATIENT").alias("cohort_patients"), F.count(F.lit(1)).alias("records"))
-    return g.withColumn("share_of_cohort", ratio_half_up(F.col("cohort_patients"), size, 100, 1))
+    return g.withColumn("_size", size).select(
+        "snomed_code", "condition", "cohort_patients", "records",
+        ratio_half_up(F.col("cohort_patients"), F.col("_size"), 100, 1).alias("share_of_cohort"))
 
 
 def encounter_cost_outlier_trimming(encounters: DataFrame, sigmas: int = 3, max_rounds: int = 100) -> DataFrame:

@@ -57,9 +57,9 @@ def coverage_split(enc: DataFrame) -> DataFrame:
     even) come from the rounded totals; the patient part is billed minus
     covered, not a sum of patient responsibility.
     """
-    totals = _coverage_totals(enc)
-    billed, covered = totals["billed"], totals["covered"]
-    return _one_row(enc.sparkSession).select(
+    totals = _one_row(enc.sparkSession).select(_coverage_totals(enc).alias("_t"))
+    billed, covered = F.col("_t.billed"), F.col("_t.covered")
+    return totals.select(
         billed.cast("double").alias("total_billed"),
         covered.cast("double").alias("payer_covered"),
         ratio_half_even(covered, billed, 100).alias("pct_payer"),
@@ -108,11 +108,11 @@ def cost_concentration(patient_costs: DataFrame, fraction: float = COHORT_FRACTI
         F.sum("total_cost").alias("total"),
         F.sum(F.when(F.col("_cents") > c, F.col("total_cost"))).alias("above"),
         F.count(F.when(F.col("_cents") > c, F.lit(1))).alias("n_above"))).scalar()
-    top_sum = (F.coalesce(stats["above"], F.lit(0).cast(MONEY))
-               + (F.lit(k) - stats["n_above"]).cast("decimal(20,0)") * (c.cast("decimal(20,0)") / 100)
+    top_sum = (F.coalesce(F.col("_s.above"), F.lit(0).cast(MONEY))
+               + (F.lit(k) - F.col("_s.n_above")).cast("decimal(20,0)") * (c.cast("decimal(20,0)") / 100)
                .cast(MONEY))
-    share = ratio_half_up(top_sum, stats["total"], 100, 1) if cutoff is not None else F.lit(None)
-    return _one_row(spark).select(
+    share = ratio_half_up(top_sum, F.col("_s.total"), 100, 1) if cutoff is not None else F.lit(None)
+    return _one_row(spark).select(stats.alias("_s")).select(
         F.lit(n).cast("long").alias("patients"),
         F.lit(k).cast("long").alias("top_patients"),
         (F.lit(None) if n == 0 else F.lit((100 * k) // n)).cast("long").alias("pct_of_patients"),
@@ -166,11 +166,12 @@ def claims_headline_findings(patients: DataFrame, encounters: DataFrame, claims:
     conc = cost_concentration(patient_costs).first()
     volume = dataset_volume(patients, encounters, claims)
     cover = coverage_split(enc)
-    recon = charge_reconciliation(claims).agg(F.struct(
+    recon_row = charge_reconciliation(claims).agg(F.struct(
         F.first("charge_lines").alias("charge_lines"), F.first("total_charged").alias("total_charged"),
         F.first("total_paid").alias("total_paid"), F.first("pct_paid").alias("pct_paid"))).scalar()
-    cov = cover.agg(F.struct(*[F.first(c).alias(c) for c in cover.columns])).scalar()
-    return volume.select(
+    cover_row = cover.agg(F.struct(*[F.first(c).alias(c) for c in cover.columns])).scalar()
+    cov, recon = F.col("_cov"), F.col("_recon")
+    return volume.select("*", cover_row.alias("_cov"), recon_row.alias("_recon")).select(
         "patients", "encounters", "claim_transactions",
         cov["total_billed"].alias("total_billed"), cov["payer_covered"].alias("payer_covered"),
         cov["pct_payer"].alias("pct_payer"), cov["pct_patient"].alias("pct_patient"),

@@ -121,9 +121,11 @@ def patient_cost(patients: DataFrame, encounters: DataFrame, age_rule: str = "el
         F.sum(F.coalesce(F.col("_visits"), F.lit(0))).cast("long").alias("encounters"),
         F.coalesce(F.sum(F.col("_cost")), F.lit(0)).cast(MONEY).alias("total_cost"))
     if age_rule == "elapsed":
-        age = age_elapsed(parse_date(F.col("BIRTHDATE")), latest_start_seconds(encounters))
+        grouped = grouped.withColumn("_as_of", latest_start_seconds(encounters))
+        age = age_elapsed(parse_date(F.col("BIRTHDATE")), F.col("_as_of"))
     else:
-        age = age_calendar(F.col("BIRTHDATE"), latest_start_text(encounters))
+        grouped = grouped.withColumn("_as_of", latest_start_text(encounters))
+        age = age_calendar(F.col("BIRTHDATE"), F.col("_as_of"))
     return grouped.select(
         F.col("Id").alias("patient_id"),
         F.col("GENDER").alias("gender"),
@@ -134,9 +136,10 @@ def patient_cost(patients: DataFrame, encounters: DataFrame, age_rule: str = "el
 
 def patient_ages(patients: DataFrame, encounters: DataFrame) -> DataFrame:
     """Both age rules side by side for every patients row."""
-    elapsed = age_elapsed(parse_date(F.col("BIRTHDATE")), latest_start_seconds(encounters))
-    calendar = age_calendar(F.col("BIRTHDATE"), latest_start_text(encounters))
-    out = patients.select(F.col("Id").alias("patient_id"),
+    elapsed = age_elapsed(parse_date(F.col("BIRTHDATE")), F.col("_as_of_seconds"))
+    calendar = age_calendar(F.col("BIRTHDATE"), F.col("_as_of_text"))
+    out = patients.withColumn("_as_of_seconds", latest_start_seconds(encounters)) \
+        .withColumn("_as_of_text", latest_start_text(encounters)).select(F.col("Id").alias("patient_id"),
                           elapsed.alias("age_elapsed"), calendar.alias("age_calendar"))
     return out.withColumn(
         "rules_differ",

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from claimlens.functions.classify import age_band
 from claimlens.functions.money import parse_money
@@ -24,8 +25,8 @@ def by_encounter_class(enc: DataFrame) -> DataFrame:
     Per encounter class (as given; NULL is its own group): encounters,
     total, average (over non-NULL costs), payer and patient parts, and the
     class's share of all encounter cost to one decimal.  The grand total is
-    the sum of the group sums, taken as a scalar subquery over the already
-    aggregated rows, so the encounters are scanned once.
+    the sum of the group sums, taken by a window over the aggregated rows
+    (one row per site of care), so the encounters are scanned once.
     """
     groups = enc.groupBy("encounter_class").agg(
         F.count(F.lit(1)).alias("encounters"),
@@ -33,14 +34,14 @@ def by_encounter_class(enc: DataFrame) -> DataFrame:
         F.count("total_cost").alias("_valued"),
         F.sum("payer_coverage").alias("_covered"),
         F.sum("patient_resp").alias("_resp"))
-    grand = groups.agg(F.sum("_cost")).scalar()
+    groups = groups.withColumn("_grand", F.sum("_cost").over(Window.partitionBy()))
     out = groups.select(
         "encounter_class", "encounters",
         round_money(F.col("_cost")).alias("total_cost"),
         ratio_half_up(F.col("_cost"), F.col("_valued"), multiplier=1, digits=0).alias("avg_cost"),
         round_money(F.col("_covered")).alias("payer_covered"),
         round_money(F.col("_resp")).alias("patient_responsibility"),
-        ratio_half_up(F.col("_cost"), grand, multiplier=100, digits=1).alias("pct_of_total_cost"))
+        ratio_half_up(F.col("_cost"), F.col("_grand"), multiplier=100, digits=1).alias("pct_of_total_cost"))
     return out.orderBy(F.desc_nulls_last("total_cost"), F.asc_nulls_first("encounter_class"))
 
 
@@ -92,10 +93,10 @@ def high_cost_patients(patient_costs: DataFrame) -> DataFrame:
     rounded one, then patient id.  The global sort is range-partitioned.
     """
     grand = patient_costs.agg(F.sum("total_cost")).scalar()
-    out = patient_costs.select(
+    out = patient_costs.withColumn("_grand", grand).select(
         "patient_id", "gender", "age", "encounters",
         round_money(F.col("total_cost")).alias("total_cost"),
-        ratio_half_up(F.col("total_cost"), grand, multiplier=100, digits=2).alias("pct_of_total_cost"))
+        ratio_half_up(F.col("total_cost"), F.col("_grand"), multiplier=100, digits=2).alias("pct_of_total_cost"))
     return out.orderBy(F.desc_nulls_last("total_cost"), F.asc_nulls_first("patient_id"))
 
 

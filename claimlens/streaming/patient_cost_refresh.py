@@ -81,9 +81,9 @@ class PatientCostRefresher:
     def read_model(self) -> DataFrame:
         """The patient cost model with ages at the latest service time seen."""
         as_of = self.spark.read.parquet(self.latest).agg(F.max("as_of_seconds")).scalar()
-        return self.spark.read.parquet(self.model).select(
+        return self.spark.read.parquet(self.model).withColumn("_as_of", as_of).select(
             "patient_id", "gender",
-            age_elapsed(parse_date(F.col("birth_text")), as_of).cast("int").alias("age"),
+            age_elapsed(parse_date(F.col("birth_text")), F.col("_as_of")).cast("int").alias("age"),
             "encounters", "total_cost")
 
 
