@@ -595,3 +595,206 @@ def high_cost_next_year_model(spark: SparkSession, data_dir: str) -> DataFrame:
     from claimlens.plans import modeling
     t = _tables(spark, data_dir)
     return modeling.high_cost_next_year_model(t.encounters, t.conditions)
+
+
+# Building blocks, each on its own --------------------------------------------------
+
+def _bb():
+    from claimlens.plans import building_blocks
+    return building_blocks
+
+
+def project_rename(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Encounter columns under analysis names."""
+    return _bb().project_rename(_tables(spark, data_dir).encounters)
+
+
+def patient_responsibility(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cost minus coverage per encounter."""
+    return _bb().patient_responsibility(_tables(spark, data_dir).encounters)
+
+
+def age_band(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Age band of every patient."""
+    return _bb().age_bands(_patient_cost(_tables(spark, data_dir)))
+
+
+def filter_charge_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Charge lines with a non-empty procedure code."""
+    return _bb().filter_charge_lines(_tables(spark, data_dir).claims_transactions)
+
+
+def filter_code_present(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Charge lines with a non-NULL procedure code."""
+    return _bb().filter_code_present(_tables(spark, data_dir).claims_transactions)
+
+
+def join_encounter_payer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Encounters left-joined to payers."""
+    t = _tables(spark, data_dir)
+    return _bb().join_encounter_payer(t.encounters, t.payers)
+
+
+def join_encounter_patient(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Encounters left-joined to patients."""
+    t = _tables(spark, data_dir)
+    return _bb().join_encounter_patient(t.encounters, t.patients)
+
+
+def join_patient_encounters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Patients left-joined to encounters."""
+    t = _tables(spark, data_dir)
+    return _bb().join_patient_encounters(t.patients, t.encounters)
+
+
+def join_condition_encounter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Conditions joined to their encounters."""
+    t = _tables(spark, data_dir)
+    return _bb().join_condition_encounter(t.conditions, t.encounters)
+
+
+def scalar_subquery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Encounters with the latest START and total cost attached."""
+    return _bb().scalar_subquery(_tables(spark, data_dir).encounters)
+
+
+def group_by_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Encounters grouped by class, payer and year."""
+    return _bb().group_by_keys(_tables(spark, data_dir).encounters)
+
+
+def count_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Encounters per site of care."""
+    return _bb().count_rows(_tables(spark, data_dir).encounters)
+
+
+def count_non_null(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Encounters per patient, 0 without visits."""
+    t = _tables(spark, data_dir)
+    return _bb().count_non_null(t.patients, t.encounters)
+
+
+def count_distinct(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct patients per diagnosis code."""
+    return _bb().count_distinct(_tables(spark, data_dir).conditions)
+
+
+def sum_cost(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cost per site of care."""
+    return _bb().sum_cost(_tables(spark, data_dir).encounters)
+
+
+def avg_cost(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Average cost per site of care."""
+    return _bb().avg_cost(_tables(spark, data_dir).encounters)
+
+
+def max_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Greatest label and latest service text per transaction type."""
+    return _bb().max_value(_tables(spark, data_dir).claims_transactions)
+
+
+def conditional_aggregate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Conditional counts and sums over claim lines."""
+    return _bb().conditional_aggregate(_tables(spark, data_dir).claims_transactions)
+
+
+def share_of_total(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of all cost per site of care."""
+    return _bb().share_of_total(_tables(spark, data_dir).encounters)
+
+
+def ratio_of_sums(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weighted coverage rate per payer id."""
+    return _bb().ratio_of_sums(_tables(spark, data_dir).encounters)
+
+
+def sort_by_cost(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Patients ordered by cost."""
+    return _bb().sort_by_cost(_patient_cost(_tables(spark, data_dir)))
+
+
+def sort_multi_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Patients ordered by age band, gender and id."""
+    return _bb().sort_multi_key(_patient_cost(_tables(spark, data_dir)))
+
+
+def top_k(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 procedure codes with the most charge lines."""
+    return _bb().top_k(_tables(spark, data_dir).claims_transactions)
+
+
+def blank_to_null(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Blank text as NULL."""
+    return _bb().blank_to_null(_tables(spark, data_dir).encounters)
+
+
+def parse_money(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Encounter cost text parsed to exact money."""
+    return _bb().parse_money_values(_tables(spark, data_dir).encounters)
+
+
+def coalesce_zero(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Patient totals with no cost as 0."""
+    return _bb().coalesce_zero(_patient_cost(_tables(spark, data_dir)))
+
+
+def year_prefix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Service year of each encounter."""
+    return _bb().year_prefix(_tables(spark, data_dir).encounters)
+
+
+def elapsed_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days from START to STOP per encounter."""
+    return _bb().elapsed_days(_tables(spark, data_dir).encounters)
+
+
+def age_elapsed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Elapsed-years age per patients row."""
+    t = _tables(spark, data_dir)
+    return _bb().age_elapsed_rule(t.patients, t.encounters)
+
+
+def age_calendar_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Calendar-year age per patients row."""
+    t = _tables(spark, data_dir)
+    return _bb().age_calendar_rule(t.patients, t.encounters)
+
+
+def round_measures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cost per site of care at three roundings."""
+    return _bb().round_measures(_tables(spark, data_dir).encounters)
+
+
+def percent_arithmetic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cohort size and whole-number percentages."""
+    t = _tables(spark, data_dir)
+    return _bb().percent_arithmetic(_patient_cost(t), t.claims_transactions)
+
+
+def load_claims_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Open the five tables by name, check their columns, report their sizes."""
+    from functools import reduce
+
+    from pyspark.sql import functions as F
+
+    from claimlens.sources.tables import CLAIMS_TABLES, check_columns
+    t = _tables(spark, data_dir)
+    parts = [check_columns(t.table(n), n).agg(F.count(F.lit(1)).alias("row_count"))
+             .select(F.lit(n).alias("table_name"), F.lit(len(t.table(n).columns)).alias("column_count"), "row_count")
+             for n in CLAIMS_TABLES]
+    return reduce(DataFrame.unionByName, parts)
+
+
+def replace_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land encounters twice into one folder; the second load replaces the first."""
+    from claimlens.session import run_folder
+    from claimlens.sources.landing import land_tables
+    out = run_folder(spark, "replace_table")
+    land_tables(spark, data_dir, out, ("encounters",))
+    return land_tables(spark, data_dir, out, ("encounters",))
+
+
+def payer_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each payer with its class (Uninsured, Government, Private)."""
+    return models.payer_classes(_tables(spark, data_dir).payers)

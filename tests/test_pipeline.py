@@ -118,3 +118,24 @@ def test_next_year_model_beats_chance_on_held_out_year(spark, sf001):
     assert test.count() > 0 and scored.where("split = 'train'").count() > 0
     auc = BinaryClassificationEvaluator(rawPredictionCol="probability", labelCol="label").evaluate(test)
     assert auc > 0.6
+
+
+def test_csv_reader_handles_standard_quoting(spark, scratch_dir):
+    from claimlens.sources.csv import normalize_columns, read_claims_csv
+    path = os.path.join(scratch_dir, "notes.csv")
+    # Made-up export text: a quoted comma, doubled quotes, a line break in a field, a header with a space.
+    with open(path, "w") as f:
+        f.write('ID,PROCEDURE CODE,NOTES\n1,007,"scan, repeat"\n2,,"say ""hi"""\n3,900,"two\nlines"\n')
+    df = normalize_columns(read_claims_csv(spark, path))
+    assert df.columns == ["ID", "PROCEDURE_CODE", "NOTES"]
+    assert [tuple(r) for r in df.orderBy("ID").collect()] == [
+        ("1", "007", "scan, repeat"), ("2", None, 'say "hi"'), ("3", "900", "two\nlines")]
+
+
+def test_csv_reader_fails_fast_on_a_ragged_row(spark, scratch_dir):
+    from claimlens.sources.csv import read_claims_csv
+    path = os.path.join(scratch_dir, "ragged.csv")
+    with open(path, "w") as f:
+        f.write("A,B\n1,2\n3,4,5\n")
+    with pytest.raises(Exception):
+        read_claims_csv(spark, path).write.format("noop").mode("overwrite").save()
