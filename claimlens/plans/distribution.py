@@ -8,6 +8,8 @@ ranked selection (``claimlens.operators``); nothing is sorted in one task.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -110,6 +112,37 @@ def high_cost_cohort_conditions(conditions: DataFrame, patient_costs: DataFrame)
         ratio_half_up(F.col("cohort_patients"), F.col("_size"), 100, 1).alias("share_of_cohort"))
 
 
+# Map key standing for a NULL site of care (map keys cannot be NULL).
+_NULL_CLASS_KEY = "\u0000"
+
+
+def _class_key() -> F.Column:
+    return F.coalesce(F.col("encounter_class"), F.lit(_NULL_CLASS_KEY))
+
+
+def _trim_interval(n: int, s1: int, s2: int, sigmas: int) -> tuple[int, int]:
+    """The cents x that pass a round: (n x - S1)^2 <= sigmas^2 (n S2 - S1^2).
+
+    With R = isqrt(sigmas^2 (n S2 - S1^2)), an integer n x - S1 passes iff
+    |n x - S1| <= R, so x lies in [ceil((S1 - R) / n), floor((S1 + R) / n)].
+    Exact integer arithmetic; no square root of a float.
+    """
+    r = math.isqrt(sigmas * sigmas * (n * s2 - s1 * s1))
+    return -((r - s1) // n), (s1 + r) // n
+
+
+def _interval_lookup(bounds: dict, index: int) -> F.Column:
+    entries = []
+    for cls, pair in bounds.items():
+        entries += [F.lit(cls), F.lit(pair[index]).cast("long")]
+    return F.element_at(F.create_map(*entries), _class_key())
+
+
+def _outside(bounds: dict) -> F.Column:
+    """True when the row's cents fall outside its class's interval."""
+    return (F.col("_x") < _interval_lookup(bounds, 0)) | (F.col("_x") > _interval_lookup(bounds, 1))
+
+
 def encounter_cost_outlier_trimming(encounters: DataFrame, sigmas: int = 3, max_rounds: int = 100) -> DataFrame:
     """Flag extreme encounter costs per site of care by repeated trimming.
 
@@ -117,31 +150,48 @@ def encounter_cost_outlier_trimming(encounters: DataFrame, sigmas: int = 3, max_
     deviation s of the kept costs and removes every kept cost with
     |cost - m| > sigmas x s, until a round removes nothing.  The test is
     exact: with n kept costs in cents, sum S1 and sum of squares S2, a cost
-    x is removed when (n x - S1)^2 > sigmas^2 (n S2 - S1^2).  The per-class
-    statistics are one row per class; the rows are checkpointed each round.
+    x stays when (n x - S1)^2 <= sigmas^2 (n S2 - S1^2), which is an integer
+    interval of x per class.
+
+    The kept rows after any round are those inside the intersection of the
+    class's intervals so far, itself an interval.  Each round is therefore
+    one range filter over the cached rows and one map-side-combined
+    aggregate (one result row per class, collected); no row is rewritten.
+    The round of removal is the first round whose interval excludes a row.
     """
-    ensure_checkpoint_dir(encounters.sparkSession)
+    from pyspark import StorageLevel
     rows = distinct_by_key(encounters, "Id", ["ENCOUNTERCLASS", "TOTAL_CLAIM_COST"]).select(
         F.col("Id").alias("encounter_id"), F.col("ENCOUNTERCLASS").alias("encounter_class"),
         parse_money(F.col("TOTAL_CLAIM_COST")).alias("cost"))
-    state = (rows.where(F.col("cost").isNotNull())
-             .withColumn("_x", (F.col("cost") * 100).cast(WIDE))
-             .withColumn("round_removed", F.lit(None).cast("int"))
-             .checkpoint())
-    for rnd in range(1, max_rounds + 1):
-        kept = state.where(F.col("round_removed").isNull())
-        stats = kept.groupBy("encounter_class").agg(
-            F.count(F.lit(1)).cast(WIDE).alias("_n"), F.sum("_x").cast(WIDE).alias("_s1"),
-            F.sum(F.col("_x") * F.col("_x")).cast(WIDE).alias("_s2"))
-        joined = join_on_keys(state, broadcast_if_small(stats), ["encounter_class"], "left")
-        dev = F.col("_n") * F.col("_x") - F.col("_s1")
-        spread = F.col("_n") * F.col("_s2") - F.col("_s1") * F.col("_s1")
-        removed_now = F.col("round_removed").isNull() & (dev * dev > F.lit(sigmas * sigmas) * spread)
-        nxt = joined.withColumn("round_removed", F.when(removed_now, F.lit(rnd)).otherwise(F.col("round_removed"))) \
-            .drop("_n", "_s1", "_s2").checkpoint()
-        changed = nxt.where(F.col("round_removed") == rnd).limit(1).count()
-        state = nxt
-        if changed == 0:
-            break
-    return state.select("encounter_id", "encounter_class", "cost",
-                        F.col("round_removed").isNotNull().alias("outlier"), "round_removed")
+    rows = (rows.where(F.col("cost").isNotNull()).withColumn("_x", (F.col("cost") * 100).cast("long"))
+            .persist(StorageLevel.MEMORY_AND_DISK))
+    rounds: list[dict] = []
+    kept_bounds: dict = {}
+    counts: dict = {}
+    try:
+        for _ in range(max_rounds):
+            kept = rows.where(~_outside(kept_bounds)) if kept_bounds else rows
+            current = kept.groupBy(_class_key().alias("_key")).agg(
+                F.count(F.lit(1)).alias("n"), F.sum("_x").cast("decimal(38,0)").alias("s1"),
+                F.sum(F.col("_x").cast("decimal(38,0)") * F.col("_x")).cast("decimal(38,0)").alias("s2")).collect()
+            now = {r["_key"]: r["n"] for r in current}
+            if rounds and now == counts:
+                break
+            counts = now
+            this_round = {r["_key"]: _trim_interval(int(r["n"]), int(r["s1"]), int(r["s2"]), sigmas)
+                          for r in current}
+            rounds.append(this_round)
+            kept_bounds = {k: (max(lo, kept_bounds.get(k, (lo, hi))[0]), min(hi, kept_bounds.get(k, (lo, hi))[1]))
+                           for k, (lo, hi) in this_round.items()}
+        else:
+            raise RuntimeError("outlier trimming did not converge")
+        removed = None
+        for i, bounds in enumerate(rounds, start=1):
+            test = _outside(bounds)
+            removed = F.when(test, F.lit(i)) if removed is None else removed.when(test, F.lit(i))
+        round_removed = (removed if removed is not None else F.lit(None)).cast("int")
+        out = rows.select("encounter_id", "encounter_class", "cost", round_removed.alias("round_removed"))
+        return out.select("encounter_id", "encounter_class", "cost",
+                          F.col("round_removed").isNotNull().alias("outlier"), "round_removed").checkpoint()
+    finally:
+        rows.unpersist()
