@@ -96,14 +96,17 @@ _TIMESTAMP_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}Z?$
 _DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 
 
-def infer_types(df: DataFrame) -> DataFrame:
+def infer_types(df: DataFrame, keep_text=()) -> DataFrame:
     """Type text columns the way a warehouse loader's autodetect would.
 
     One aggregation pass counts, per column, the non-blank values and those
     matching integer, decimal, timestamp and date text; a column whose every
     non-blank value matches becomes that type.  Blank text becomes NULL.
+    Columns in ``keep_text`` (ids, codes, labels) are not inferred, so a
+    code such as '007' keeps its leading zeros.
     """
-    text_cols = [f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)]
+    text_cols = [f.name for f in df.schema.fields
+                 if isinstance(f.dataType, T.StringType) and f.name not in keep_text]
     checks = []
     for c in text_cols:
         v = trimmed(F.col(c))
@@ -117,6 +120,9 @@ def infer_types(df: DataFrame) -> DataFrame:
     cols = []
     for f in df.schema.fields:
         c = F.col(f.name)
+        if f.name in keep_text:
+            cols.append(blank_to_null(c).alias(f.name))
+            continue
         if f.name not in text_cols:
             cols.append(c)
             continue
@@ -136,15 +142,13 @@ def infer_types(df: DataFrame) -> DataFrame:
 
 
 # Ids, codes and labels stay text even when every value looks like a number.
-_TEXT_COLUMNS = {"Id", "ID", "PATIENT", "PATIENTID", "PAYER", "ENCOUNTER", "APPOINTMENTID", "CODE",
+TEXT_COLUMNS = {"Id", "ID", "PATIENT", "PATIENTID", "PAYER", "ENCOUNTER", "APPOINTMENTID", "CODE",
                  "PROCEDURECODE", "DESCRIPTION", "NOTES", "NAME", "OWNERSHIP", "GENDER", "TYPE",
                  "ENCOUNTERCLASS", "BIRTHDATE", "START"}
 
 
 def _as_warehouse_table(df: DataFrame) -> DataFrame:
-    inferred = infer_types(df)
-    return inferred.select(*[
-        (F.col(c).cast("string").alias(c) if c in _TEXT_COLUMNS else F.col(c)) for c in inferred.columns])
+    return infer_types(df, keep_text=TEXT_COLUMNS)
 
 
 class _InferredTables(ClaimsTables):
