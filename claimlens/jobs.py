@@ -798,3 +798,19 @@ def replace_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def payer_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each payer with its class (Uninsured, Government, Private)."""
     return models.payer_classes(_tables(spark, data_dir).payers)
+
+
+# Further claims views ------------------------------------------------------------
+
+def readmission_rate_by_payer_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """30-day readmission rate per payer type of the index stay."""
+    from claimlens.plans import utilization
+    t = _tables(spark, data_dir)
+    return utilization.readmission_rate_by_payer_type(t.encounters, t.payers)
+
+
+def condition_cost_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Encounter cost split evenly over the encounter's diagnoses."""
+    from claimlens.plans import attribution
+    t = _tables(spark, data_dir)
+    return attribution.condition_cost_attribution(t.conditions, t.encounters)

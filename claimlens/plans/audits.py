@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimlens.functions.classify import ENCOUNTER_CLASSES
-from claimlens.functions.money import has_subcent, is_plain_decimal, parse_money
+from claimlens.functions.money import has_subcent, is_plain_decimal
 from claimlens.functions.text import is_blank, landed_name
 from claimlens.functions.time import parse_date, parse_utc_timestamp, utc_date
 from claimlens.operators.joins import broadcast_if_small

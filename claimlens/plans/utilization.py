@@ -138,3 +138,24 @@ def inpatient_readmissions(encounters: DataFrame,
         (F.col("next_start").isNotNull() & (gap <= F.lit(window_seconds))).alias("readmitted"),
         whole_days_between(F.unix_seconds(F.col("stop_ts")), F.unix_seconds(F.col("next_start")))
         .cast("int").alias("days_to_readmit"))
+
+
+def readmission_rate_by_payer_type(encounters: DataFrame, payers: DataFrame) -> DataFrame:
+    """30-day inpatient readmission rate per payer type of the index stay.
+
+    Index stays and readmissions are those of ``inpatient_readmissions``; the
+    payer type comes from the stay's PAYER (an unknown or NULL payer is
+    'Private', a repeated payer row counts once).  Rate to one decimal.
+    """
+    from claimlens.functions.classify import payer_type
+    from claimlens.functions.rounding import ratio_half_up
+    from claimlens.operators.joins import broadcast_if_small
+    stays = inpatient_readmissions(encounters)
+    payer_of = distinct_by_key(encounters, "Id", ["PAYER"]).select(F.col("Id").alias("_eid"), "PAYER")
+    kinds = payers.select(F.col("Id").alias("_pid"), "NAME", "OWNERSHIP").dropDuplicates(["_pid"])
+    typed = (stays.join(payer_of, F.col("encounter_id") == F.col("_eid"), "left")
+             .join(broadcast_if_small(kinds), F.col("PAYER") == F.col("_pid"), "left")
+             .withColumn("payer_type", payer_type(F.col("NAME"), F.col("OWNERSHIP"))))
+    g = typed.groupBy("payer_type").agg(F.count(F.lit(1)).alias("index_stays"),
+                                        F.count(F.when(F.col("readmitted"), 1)).alias("readmissions"))
+    return g.withColumn("readmission_rate", ratio_half_up(F.col("readmissions"), F.col("index_stays"), 100, 1))

@@ -42,7 +42,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not root:
         try:
             root = spark.sparkContext.getCheckpointDir()
-        except Exception:  # Spark Connect sessions have no SparkContext
+        except Exception:
+            # Spark Connect sessions have no SparkContext.
             root = None
     if not root:
         raise RuntimeError(

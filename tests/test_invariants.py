@@ -73,3 +73,15 @@ def test_warehouse_reports_equal_calendar_age_reports(spark, sf0001):
     assert _rows(built["by_encounter_class"]) == _rows(jobs.by_encounter_class(spark, sf0001))
     assert _rows(built["cost_by_age_sex"]) == _rows(jobs.cost_by_age_sex_calendar(spark, sf0001))
     assert _rows(built["top_procedures_by_charges"]) == _rows(jobs.top_procedures_by_charges(spark, sf0001))
+
+
+def test_attributed_condition_cost_adds_up(spark, sf001):
+    from decimal import Decimal
+
+    from tests.compare import duck
+    got = sum((r["attributed_cost"] for r in jobs.condition_cost_attribution(spark, sf001).collect()), Decimal(0))
+    want = duck(sf001).execute(
+        "SELECT sum(c) FROM (SELECT DISTINCT Id, TRY_CAST(trim(TOTAL_CLAIM_COST) AS DECIMAL(18,2)) AS c "
+        "FROM encounters WHERE Id IN (SELECT ENCOUNTER FROM conditions WHERE CODE IS NOT NULL) "
+        "AND regexp_full_match(trim(TOTAL_CLAIM_COST), '[+-]?[0-9]+(\\.[0-9]+)?'))").fetchone()[0]
+    assert got == want
