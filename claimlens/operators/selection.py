@@ -90,11 +90,11 @@ def value_at_rank(values: DataFrame, value_col: str, group_cols: list[str],
             state = done.unionByName(narrowed).checkpoint()
         else:
             raise RuntimeError("ranked selection did not converge")
+        # The state is checkpointed, so the result no longer needs the cached values.
         out = state.select(*keys, "target", F.col("_lo").alias("value"))
         if not group_cols:
             out = out.drop(_ONE_GROUP)
-        # Materialize before releasing the cached values.
-        return out.checkpoint()
+        return out
     finally:
         vals.unpersist()
 
@@ -128,14 +128,15 @@ def nearest_rank_percentiles(values: DataFrame, value_col: str, group_cols: list
     return picked.groupBy(*group_cols).pivot("target", list(percents)).agg(F.first("value"))
 
 
-def kth_largest(values: DataFrame, value_col: str, k: int) -> int | None:
+def kth_largest(values: DataFrame, value_col: str, k: int, n: int | None = None) -> int | None:
     """The k-th largest non-NULL value of an integer column (1-based).
 
     Used as a cutoff: with c the k-th largest, the k largest values are all
     values above c plus as many copies of c as needed, whatever the ties.
+    ``n``, when given, is the number of non-NULL values (saves a count).
     """
     present = values.where(F.col(value_col).isNotNull())
-    n = present.count()
+    n = present.count() if n is None else n
     if k < 1 or k > n:
         return None
     if k <= TOP_K_LIMIT:

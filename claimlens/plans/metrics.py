@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from functools import reduce
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -81,16 +82,23 @@ def _cents(df: DataFrame) -> DataFrame:
     return df.withColumn("_cents", (F.col("total_cost") * F.lit(100)).cast("long"))
 
 
-def top_cost_cutoff(patient_costs: DataFrame, fraction: float = COHORT_FRACTION):
-    """(n, k, cutoff in cents): the k-th largest patient cost, exact.
+def _cached_costs(patient_costs: DataFrame) -> DataFrame:
+    """Patient costs with cents, cached: the count, the cutoff search and the
+    final pass all read the model once instead of rebuilding it each time."""
+    return _cents(patient_costs).persist(StorageLevel.MEMORY_AND_DISK)
+
+
+def top_cost_cutoff(costs: DataFrame, fraction: float = COHORT_FRACTION):
+    """(n, k, cutoff in cents) over patient costs with a ``_cents`` column:
+    the k-th largest patient cost, exact.
 
     The patient count is taken first, since it fixes the cohort size; the
-    cutoff comes from ranked selection, not a sort of all patients.
+    cutoff comes from ranked selection, not a sort of all patients.  Every
+    total_cost is non-NULL in the patient model.
     """
-    costs = _cents(patient_costs)
     n = costs.count()
     k = cohort_size(n, fraction)
-    cutoff = kth_largest(costs, "_cents", k) if n else None
+    cutoff = kth_largest(costs, "_cents", k, n) if n else None
     return n, k, cutoff
 
 
@@ -99,24 +107,29 @@ def cost_concentration(patient_costs: DataFrame, fraction: float = COHORT_FRACTI
 
     With the cutoff c the k-th largest cost, the top-k sum is the sum of the
     costs above c plus (k - their count) x c, which ties at c cannot change.
+    The one-row result is computed while the costs are cached.
     """
-    n, k, cutoff = top_cost_cutoff(patient_costs, fraction)
     spark = patient_costs.sparkSession
-    costs = _cents(patient_costs)
-    c = F.lit(cutoff if cutoff is not None else 0).cast("long")
-    stats = costs.agg(F.struct(
-        F.sum("total_cost").alias("total"),
-        F.sum(F.when(F.col("_cents") > c, F.col("total_cost"))).alias("above"),
-        F.count(F.when(F.col("_cents") > c, F.lit(1))).alias("n_above"))).scalar()
-    top_sum = (F.coalesce(F.col("_s.above"), F.lit(0).cast(MONEY))
-               + (F.lit(k) - F.col("_s.n_above")).cast("decimal(20,0)") * (c.cast("decimal(20,0)") / 100)
-               .cast(MONEY))
-    share = ratio_half_up(top_sum, F.col("_s.total"), 100, 1) if cutoff is not None else F.lit(None)
-    return _one_row(spark).select(stats.alias("_s")).select(
-        F.lit(n).cast("long").alias("patients"),
-        F.lit(k).cast("long").alias("top_patients"),
-        (F.lit(None) if n == 0 else F.lit((100 * k) // n)).cast("long").alias("pct_of_patients"),
-        share.cast("double").alias("pct_of_total_cost"))
+    costs = _cached_costs(patient_costs)
+    try:
+        n, k, cutoff = top_cost_cutoff(costs, fraction)
+        c = F.lit(cutoff if cutoff is not None else 0).cast("long")
+        stats = costs.agg(
+            F.sum("total_cost").cast("decimal(28,2)").alias("total"),
+            F.coalesce(F.sum(F.when(F.col("_cents") > c, F.col("total_cost"))), F.lit(0)).cast("decimal(28,2)")
+            .alias("above"),
+            F.count(F.when(F.col("_cents") > c, F.lit(1))).alias("n_above")).first()
+    finally:
+        costs.unpersist()
+    row = spark.createDataFrame(
+        [(n, k, None if n == 0 else (100 * k) // n, stats["total"], stats["above"], stats["n_above"])],
+        "patients bigint, top_patients bigint, pct_of_patients bigint, _total decimal(28,2), "
+        "_above decimal(28,2), _n_above bigint")
+    top_sum = F.col("_above") + (F.col("top_patients") - F.col("_n_above")).cast("decimal(20,0)") \
+        * (c.cast("decimal(20,0)") / 100).cast(MONEY)
+    share = ratio_half_up(top_sum, F.col("_total"), 100, 1) if cutoff is not None else F.lit(None)
+    return row.select("patients", "top_patients", "pct_of_patients",
+                      share.cast("double").alias("pct_of_total_cost"))
 
 
 def top_cost_decile_patients(patient_costs: DataFrame, fraction: float = COHORT_FRACTION) -> DataFrame:
@@ -124,18 +137,23 @@ def top_cost_decile_patients(patient_costs: DataFrame, fraction: float = COHORT_
 
     Order: unrounded cost descending, then patient id, gender and age
     ascending (NULLs first).  Only patients at or above the cutoff are
-    ranked, with a distributed global numbering.
+    ranked, with a distributed global numbering (which checkpoints them, so
+    the cached costs can be released).
     """
-    n, k, cutoff = top_cost_cutoff(patient_costs, fraction)
     cols = ["patient_id", "gender", "age", "encounters", "total_cost"]
-    if cutoff is None:
-        return patient_costs.select(F.lit(None).cast("int").alias("cohort_rank"), *cols).limit(0)
-    candidates = _cents(patient_costs).where(F.col("_cents") >= F.lit(cutoff)).drop("_cents")
-    ranked = global_row_number(
-        candidates,
-        [F.desc("total_cost"), F.asc_nulls_first("patient_id"), F.asc_nulls_first("gender"),
-         F.asc_nulls_first("age")],
-        name="cohort_rank")
+    costs = _cached_costs(patient_costs)
+    try:
+        n, k, cutoff = top_cost_cutoff(costs, fraction)
+        if cutoff is None:
+            return patient_costs.select(F.lit(None).cast("int").alias("cohort_rank"), *cols).limit(0)
+        candidates = costs.where(F.col("_cents") >= F.lit(cutoff)).drop("_cents")
+        ranked = global_row_number(
+            candidates,
+            [F.desc("total_cost"), F.asc_nulls_first("patient_id"), F.asc_nulls_first("gender"),
+             F.asc_nulls_first("age")],
+            name="cohort_rank")
+    finally:
+        costs.unpersist()
     return ranked.where(F.col("cohort_rank") <= k).select(
         F.col("cohort_rank").cast("int").alias("cohort_rank"), *cols)
 
