@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from claimlens.operators.joins import BROADCAST_MAX_ROWS, join_on_keys
+from claimlens.operators.materialize import small_or_checkpoint
 from claimlens.session import ensure_checkpoint_dir
 
 BUCKETS = 1024
@@ -30,8 +31,6 @@ BUCKETS = 1024
 # than histogram passes; beyond it the k rows would crowd one task.
 TOP_K_LIMIT = 10_000
 _ONE_GROUP = "_all_rows"
-
-
 def value_at_rank(values: DataFrame, value_col: str, group_cols: list[str],
                   targets: DataFrame, max_rounds: int = 64) -> DataFrame:
     """Per group and target, the value at an ascending 1-based position.
@@ -56,11 +55,10 @@ def value_at_rank(values: DataFrame, value_col: str, group_cols: list[str],
         bounds = vals.groupBy(*keys).agg(F.min("_v").alias("_lo"), F.max("_v").alias("_hi"),
                                          F.count(F.lit(1)).alias("_n"))
         t = tgt.select(*keys, "target", F.col("position").cast("long").alias("_rank"))
-        state = (join_on_keys(t, bounds, keys)
-                 .select(*keys, "target", "_rank", "_lo", "_hi", "_n")
-                 .where((F.col("_rank") >= 1) & (F.col("_rank") <= F.col("_n")))
-                 .drop("_n")
-                 .checkpoint())
+        state, _ = small_or_checkpoint(join_on_keys(t, bounds, keys)
+                                .select(*keys, "target", "_rank", "_lo", "_hi", "_n")
+                                .where((F.col("_rank") >= 1) & (F.col("_rank") <= F.col("_n")))
+                                .drop("_n"))
         for _ in range(max_rounds):
             active = state.where(F.col("_lo") < F.col("_hi"))
             n_active = active.count()
@@ -87,10 +85,10 @@ def value_at_rank(values: DataFrame, value_col: str, group_cols: list[str],
                 (F.col("_rank") - (F.col("_cum") - F.col("_c"))).alias("_rank"),
                 (F.col("_lo") + F.col("_b") * F.col("_w")).alias("_lo"),
                 F.least(F.col("_hi"), F.col("_lo") + (F.col("_b") + 1) * F.col("_w") - 1).alias("_hi"))
-            state = done.unionByName(narrowed).checkpoint()
+            state, _ = small_or_checkpoint(done.unionByName(narrowed))
         else:
             raise RuntimeError("ranked selection did not converge")
-        # The state is checkpointed, so the result no longer needs the cached values.
+        # The state is materialized, so the result no longer needs the cached values.
         out = state.select(*keys, "target", F.col("_lo").alias("value"))
         if not group_cols:
             out = out.drop(_ONE_GROUP)

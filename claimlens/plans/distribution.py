@@ -17,6 +17,7 @@ from claimlens.functions.classify import age_band
 from claimlens.functions.money import MONEY, parse_money
 from claimlens.functions.rounding import ratio_half_up
 from claimlens.operators.joins import broadcast_if_small, join_on_keys
+from claimlens.operators.materialize import small_or_checkpoint
 from claimlens.operators.ranking import global_row_number, global_running_sum, grouped_row_number
 from claimlens.operators.selection import nearest_rank_percentiles
 from claimlens.plans.audits import distinct_by_key
@@ -30,11 +31,18 @@ WIDE = "decimal(38,0)"
 def encounter_cost_percentiles_by_class(encounters: DataFrame) -> DataFrame:
     """Exact nearest-rank median, 90th and 99th percentile of encounter cost
     per site of care (repeats included), with the count and maximum."""
+    from pyspark import StorageLevel
+    ensure_checkpoint_dir(encounters.sparkSession)
     costs = encounters.select(F.col("ENCOUNTERCLASS").alias("encounter_class"),
-                              (parse_money(F.col("TOTAL_CLAIM_COST")) * 100).cast("long").alias("_cents"))
-    stats = costs.groupBy("encounter_class").agg(
-        F.count("_cents").alias("valued"), F.max("_cents").alias("_max"))
-    pct = nearest_rank_percentiles(costs, "_cents", ["encounter_class"], {"p50": 50, "p90": 90, "p99": 99})
+                              (parse_money(F.col("TOTAL_CLAIM_COST")) * 100).cast("long").alias("_cents")) \
+        .persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        stats, _ = small_or_checkpoint(costs.groupBy("encounter_class").agg(
+            F.count("_cents").alias("valued"), F.max("_cents").alias("_max")))
+        pct, _ = small_or_checkpoint(nearest_rank_percentiles(
+            costs, "_cents", ["encounter_class"], {"p50": 50, "p90": 90, "p99": 99}))
+    finally:
+        costs.unpersist()
     joined = join_on_keys(stats, pct, ["encounter_class"], "left")
 
     def money(c: str):

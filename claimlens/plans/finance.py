@@ -8,6 +8,7 @@ still settles its line.  Money is summed exactly and kept in cents.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,9 +16,11 @@ from claimlens.functions.money import parse_money
 from claimlens.functions.rounding import ratio_half_up
 from claimlens.functions.time import parse_utc_timestamp, whole_days_between
 from claimlens.operators.joins import join_on_keys
+from claimlens.operators.materialize import small_or_checkpoint
 from claimlens.operators.selection import nearest_rank_percentiles
 from claimlens.plans.audits import distinct_by_key
 from claimlens.plans.reports import charge_lines
+from claimlens.session import ensure_checkpoint_dir
 
 SUM_MONEY = "decimal(28,2)"
 TOP_PAYMENT_CODES = 20
@@ -117,17 +120,25 @@ def outstanding_by_payer_type(claims: DataFrame, enc: DataFrame) -> DataFrame:
 def posting_lag_by_type(claims: DataFrame) -> DataFrame:
     """Days from service to posting per transaction type: nearest-rank
     median and 95th percentile, maximum and the count over 90 days."""
+    ensure_checkpoint_dir(claims.sparkSession)
     tx = distinct_by_key(claims, "ID", ["TYPE", "FROMDATE", "TODATE"])
+    # The deduplicated lags feed three passes; build them (a shuffle of the
+    # claim lines) once.
     lags = tx.select(
         _type().alias("type"),
         whole_days_between(F.unix_seconds(parse_utc_timestamp(F.col("FROMDATE"))),
                            F.unix_seconds(parse_utc_timestamp(F.col("TODATE")))).alias("lag_days")) \
-        .where(F.col("lag_days").isNotNull())
-    stats = lags.groupBy("type").agg(
-        F.count(F.lit(1)).alias("transactions"),
-        F.max("lag_days").cast("int").alias("max_lag"),
-        F.count(F.when(F.col("lag_days") > 90, 1)).alias("late_90"))
-    pct = nearest_rank_percentiles(lags, "lag_days", ["type"], {"p50_lag": 50, "p95_lag": 95})
+        .where(F.col("lag_days").isNotNull()).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        stats = lags.groupBy("type").agg(
+            F.count(F.lit(1)).alias("transactions"),
+            F.max("lag_days").cast("int").alias("max_lag"),
+            F.count(F.when(F.col("lag_days") > 90, 1)).alias("late_90"))
+        stats, _ = small_or_checkpoint(stats)
+        pct, _ = small_or_checkpoint(
+            nearest_rank_percentiles(lags, "lag_days", ["type"], {"p50_lag": 50, "p95_lag": 95}))
+    finally:
+        lags.unpersist()
     joined = join_on_keys(stats, pct, ["type"], "left")
     return joined.select(
         "type", "transactions", F.col("p50_lag").cast("int").alias("p50_lag"),
