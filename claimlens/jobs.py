@@ -814,3 +814,9 @@ def condition_cost_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     from claimlens.plans import attribution
     t = _tables(spark, data_dir)
     return attribution.condition_cost_attribution(t.conditions, t.encounters)
+
+
+def payer_switch_cost_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spend in the year before and after each payer change."""
+    from claimlens.plans import utilization
+    return utilization.payer_switch_cost_impact(_tables(spark, data_dir).encounters)

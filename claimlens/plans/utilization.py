@@ -159,3 +159,52 @@ def readmission_rate_by_payer_type(encounters: DataFrame, payers: DataFrame) ->
     g = typed.groupBy("payer_type").agg(F.count(F.lit(1)).alias("index_stays"),
                                         F.count(F.when(F.col("readmitted"), 1)).alias("readmissions"))
     return g.withColumn("readmission_rate", ratio_half_up(F.col("readmissions"), F.col("index_stays"), 100, 1))
+
+
+SWITCH_WINDOW_DAYS = 365
+
+
+def payer_switch_cost_impact(encounters: DataFrame, days: int = SWITCH_WINDOW_DAYS) -> DataFrame:
+    """A patient's spend in the ``days`` before and after each payer change.
+
+    A switch is a visit whose PAYER differs from the previous visit's (NULL
+    is a value of its own), in the order of START then Id.  cost_before sums
+    the visits from ``days`` before the switching visit up to the visit just
+    before it; cost_after sums the switching visit and the visits after it
+    that start less than ``days`` later.  NULL costs count as 0.
+
+    Each window is a difference of one global running sum of cost: marker
+    rows at switch - days and switch + days are placed in the patient's time
+    order (ahead of visits at the same instant), so the running sum at a
+    marker is the cost of everything before that instant.  No window over a
+    patient's visits and no pairing of visits is needed.
+    """
+    from claimlens.operators.ranking import global_running_sum
+    span = F.expr(f"INTERVAL {int(days)} DAYS")
+    seq = with_previous(_visit_sequence(encounters, ["PAYER", "TOTAL_CLAIM_COST"]), ["PAYER"])
+    switches = seq.where(~F.col("_is_first") & ~F.col("PAYER").eqNullSafe(F.col("prev_PAYER"))).select(
+        F.col("Id").alias("_sid"), "PATIENT", "start_ts",
+        F.col("prev_PAYER").alias("from_payer"), F.col("PAYER").alias("to_payer"))
+    cost = F.coalesce(parse_money(F.col("TOTAL_CLAIM_COST")), F.lit(0).cast("decimal(18,2)"))
+    visits = seq.select("PATIENT", F.col("start_ts").alias("_t"), F.lit(1).alias("_kind"),
+                        F.col("Id").alias("_id"), cost.alias("_c"), F.lit(None).cast("string").alias("_role"))
+    markers = (switches.select("PATIENT", (F.col("start_ts") - span).alias("_t"), F.lit(0).alias("_kind"),
+                               F.col("_sid").alias("_id"), F.lit(0).cast("decimal(18,2)").alias("_c"),
+                               F.lit("lo").alias("_role"))
+               .unionByName(switches.select("PATIENT", (F.col("start_ts") + span).alias("_t"), F.lit(0).alias("_kind"),
+                                            F.col("_sid").alias("_id"), F.lit(0).cast("decimal(18,2)").alias("_c"),
+                                            F.lit("hi").alias("_role"))))
+    summed = global_running_sum(visits.unionByName(markers),
+                                [F.asc_nulls_first("PATIENT"), F.asc("_t"), F.asc("_kind"), F.asc("_id"),
+                                 F.asc_nulls_first("_role")], "_c", rank_name="_r", sum_name="_run")
+    at_switch = summed.where(F.col("_kind") == 1).select(F.col("_id").alias("_vid"),
+                                                          (F.col("_run") - F.col("_c")).alias("_before_switch"))
+    lo = summed.where(F.col("_role") == "lo").select(F.col("_id").alias("_lo_id"), F.col("_run").alias("_at_lo"))
+    hi = summed.where(F.col("_role") == "hi").select(F.col("_id").alias("_hi_id"), F.col("_run").alias("_at_hi"))
+    out = (switches.join(at_switch, F.col("_sid") == F.col("_vid"))
+           .join(lo, F.col("_sid") == F.col("_lo_id")).join(hi, F.col("_sid") == F.col("_hi_id")))
+    return out.select(
+        F.col("PATIENT").alias("patient_id"), F.col("_sid").alias("encounter_id"),
+        F.col("start_ts").alias("switch_ts"), "from_payer", "to_payer",
+        (F.col("_before_switch") - F.col("_at_lo")).cast("decimal(28,2)").alias("cost_before"),
+        (F.col("_at_hi") - F.col("_before_switch")).cast("decimal(28,2)").alias("cost_after"))
