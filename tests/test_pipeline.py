@@ -139,3 +139,13 @@ def test_csv_reader_fails_fast_on_a_ragged_row(spark, scratch_dir):
         f.write("A,B\n1,2\n3,4,5\n")
     with pytest.raises(Exception):
         read_claims_csv(spark, path).write.format("noop").mode("overwrite").save()
+
+
+def test_command_line_export_and_query(spark, sf0001, scratch_dir):
+    from claimlens.__main__ import main
+    assert main(["export", "--data", sf0001, "--out", f"{scratch_dir}/reports"]) == 0
+    assert read_csv_text(spark, f"{scratch_dir}/reports/by_encounter_class").count() > 0
+    assert main(["query", "--data", sf0001, "--name", "by_payer", "--out", f"{scratch_dir}/by_payer"]) == 0
+    assert spark.read.parquet(f"{scratch_dir}/by_payer").count() > 0
+    with pytest.raises(SystemExit):
+        main(["query", "--data", sf0001, "--name", "no_such_job"])
