@@ -41,8 +41,11 @@ def main(argv: list[str] | None = None) -> int:
         land_tables(spark, args.data, args.out, CLAIMS_TABLES, args.format).show(truncate=False)
     elif args.command == "export":
         _need(args.out, "--out")
-        tables = ClaimsTables(spark, args.data, args.format)
-        pipeline.export_reports(spark, pipeline.standard_reports(tables), args.out).show(truncate=False)
+        built = pipeline.standard_reports(ClaimsTables(spark, args.data, args.format))
+        try:
+            pipeline.export_reports(spark, built, args.out).show(truncate=False)
+        finally:
+            built.release()
     elif args.command == "findings":
         t = ClaimsTables(spark, args.data, args.format)
         enc = models.encounter_claims(t.encounters, t.payers, t.patients)

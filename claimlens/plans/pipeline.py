@@ -8,7 +8,6 @@ wrote, so its result is what a downstream reader sees.
 
 from __future__ import annotations
 
-from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -38,19 +37,31 @@ def claims_raw_landing(spark: SparkSession, data_dir: str, out_dir: str) -> Data
     return land_tables(spark, data_dir, out_dir, CLAIMS_TABLES)
 
 
-def standard_reports(tables: ClaimsTables, age_rule: str = "elapsed") -> dict[str, DataFrame]:
+class ReportSet(dict):
+    """The six reports by name, sharing cached models; ``release()`` frees them."""
+
+    def __init__(self, reports_by_name: dict[str, DataFrame], cached: list[DataFrame]):
+        super().__init__(reports_by_name)
+        self._cached = cached
+
+    def release(self) -> None:
+        for df in self._cached:
+            df.unpersist()
+
+
+def standard_reports(tables: ClaimsTables, age_rule: str = "elapsed") -> ReportSet:
     """The six reports, built on models persisted once for all of them."""
     enc = models.encounter_claims(tables.encounters, tables.payers, tables.patients) \
         .persist(StorageLevel.MEMORY_AND_DISK)
     pc = models.patient_cost(tables.patients, tables.encounters, age_rule).persist(StorageLevel.MEMORY_AND_DISK)
-    return {
+    return ReportSet({
         "by_encounter_class": reports.by_encounter_class(enc),
         "by_payer": reports.by_payer(enc),
         "top_conditions_by_cost": reports.top_conditions_by_cost(tables.conditions, enc),
         "high_cost_patients": reports.high_cost_patients(pc),
         "top_procedures_by_charges": reports.top_procedures_by_charges(tables.claims_transactions),
         "cost_by_age_sex": reports.cost_by_age_sex(pc),
-    }
+    }, [enc, pc])
 
 
 def export_reports(spark: SparkSession, reports_by_name: dict[str, DataFrame], out_dir: str) -> DataFrame:
@@ -67,7 +78,11 @@ def export_reports(spark: SparkSession, reports_by_name: dict[str, DataFrame], o
 
 def claims_report_export(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
     """Raw tables to the six standard reports as CSV folders."""
-    return export_reports(spark, standard_reports(ClaimsTables(spark, data_dir)), out_dir)
+    built = standard_reports(ClaimsTables(spark, data_dir))
+    try:
+        return export_reports(spark, built, out_dir)
+    finally:
+        built.release()
 
 
 def csv_report_sink(spark: SparkSession, report: DataFrame, out_dir: str) -> DataFrame:
@@ -162,9 +177,11 @@ def warehouse_inferred_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The warehouse variant: tables loaded with inferred types, then the six
     reports with the calendar-year age rule.  Returns (report, row_count)."""
     built = standard_reports(_InferredTables(spark, data_dir), age_rule="calendar")
-    parts = [df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("report"), "row_count")
-             for name, df in built.items()]
-    return reduce(DataFrame.unionByName, parts)
+    try:
+        counts = [(name, df.count()) for name, df in built.items()]
+    finally:
+        built.release()
+    return spark.createDataFrame(counts, "report string, row_count bigint")
 
 
 def dedup_claim_transactions(spark: SparkSession, claims: DataFrame, out_dir: str) -> DataFrame:
