@@ -8,7 +8,6 @@ wrote, so its result is what a downstream reader sees.
 
 from __future__ import annotations
 
-
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

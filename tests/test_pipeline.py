@@ -149,3 +149,18 @@ def test_command_line_export_and_query(spark, sf0001, scratch_dir):
     assert spark.read.parquet(f"{scratch_dir}/by_payer").count() > 0
     with pytest.raises(SystemExit):
         main(["query", "--data", sf0001, "--name", "no_such_job"])
+
+
+def test_upsert_inserts_replaces_and_keeps(spark, scratch_dir):
+    from claimlens.sources.upsert import upsert
+    target = f"{scratch_dir}/target"
+    # Made-up keyed rows.
+    first = spark.createDataFrame([(f"k{i}", i) for i in range(200)], "key string, value int")
+    upsert(first, target, "key", f"{scratch_dir}/s1", buckets=8)
+    batch = spark.createDataFrame([("k5", -5), ("k7", -7), ("new", 1), (None, 9)], "key string, value int")
+    upsert(batch, target, "key", f"{scratch_dir}/s2", buckets=8)
+    upsert(batch, target, "key", f"{scratch_dir}/s3", buckets=8)
+    got = {r["key"]: r["value"] for r in spark.read.parquet(target).collect()}
+    want = {f"k{i}": i for i in range(200)}
+    want.update({"k5": -5, "k7": -7, "new": 1})
+    assert got == want
