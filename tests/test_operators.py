@@ -111,3 +111,18 @@ def test_ratio_rounding_is_exact(spark, a, b, digits):
     q = Decimal(1).scaleb(-digits)
     assert row["u"] == float(exact.quantize(q, rounding="ROUND_HALF_UP"))
     assert row["e"] == float(exact.quantize(Decimal(1), rounding="ROUND_HALF_EVEN"))
+
+
+@settings(max_examples=8, deadline=None)
+@given(st.lists(st.integers(-10**12, 10**12), min_size=1, max_size=60),
+       st.lists(st.sampled_from([0, 1, 7]), min_size=1, max_size=40))
+def test_selection_matches_sorting_on_generated_values(spark, spread, repeats):
+    values = spread + repeats
+    df = spark.createDataFrame([(v,) for v in values], "v long")
+    ordered = sorted(values)
+    positions = sorted({1, len(values), (len(values) + 1) // 2})
+    targets = spark.createDataFrame([(f"t{p}", p) for p in positions], "target string, position long")
+    got = {r["target"]: r["value"] for r in value_at_rank(df, "v", [], targets).collect()}
+    assert got == {f"t{p}": ordered[p - 1] for p in positions}
+    p90 = nearest_rank_percentiles(df.withColumn("g", F.lit("all")), "v", ["g"], {"p90": 90}).first()["p90"]
+    assert p90 == ordered[math.ceil(0.9 * len(values)) - 1]
