@@ -114,3 +114,18 @@ def test_incremental_patient_cost_equals_batch_model(spark, scratch_dir):
     all_enc = spark.read.parquet(src)
     want = sorted(tuple(r) for r in models.patient_cost(pat_df, all_enc).collect())
     assert sorted(tuple(r) for r in model.collect()) == want
+
+
+def test_incremental_refresh_restart_adds_nothing(spark, scratch_dir):
+    tables = f"{scratch_dir}/tables"
+    _drop(tables, "patients", [("p1", "F", "1970-01-01"), ("p2", "M", None)], PAT_COLUMNS)
+    src = f"{scratch_dir}/arrivals"
+    _drop(src, "b0", [("e1", "p1", "2021-01-01T00:00:00Z", "wellness", None, "10.00", None),
+                      ("e2", "p1", "2021-02-01T00:00:00Z", "wellness", None, "5.25", None)], ENC_COLUMNS)
+    pat_df = spark.read.parquet(f"{tables}/patients.parquet")
+    schema = _schema(spark, src)
+    args = (spark, pat_df, src, schema, f"{scratch_dir}/model", f"{scratch_dir}/ck")
+    first = sorted(tuple(r) for r in refresh_patient_cost(*args).collect())
+    again = sorted(tuple(r) for r in refresh_patient_cost(*args).collect())
+    assert first == again
+    assert dict((r[0], (r[3], r[4])) for r in first) == {"p1": (2, Decimal("15.25")), "p2": (0, Decimal("0.00"))}
