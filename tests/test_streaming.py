@@ -129,3 +129,19 @@ def test_incremental_refresh_restart_adds_nothing(spark, scratch_dir):
     again = sorted(tuple(r) for r in refresh_patient_cost(*args).collect())
     assert first == again
     assert dict((r[0], (r[3], r[4])) for r in first) == {"p1": (2, Decimal("15.25")), "p2": (0, Decimal("0.00"))}
+
+
+def test_spend_by_class_restart_counts_each_row_once(spark, scratch_dir):
+    src, out, ck = f"{scratch_dir}/in", f"{scratch_dir}/out", f"{scratch_dir}/ck"
+    _drop(src, "a", [("e1", "p1", "2022-05-01T10:00:00Z", "wellness", None, "10.00", "8.00"),
+                     ("e2", "p1", "2022-05-02T10:00:00Z", None, None, "", None)], ENC_COLUMNS)
+    schema = _schema(spark, src)
+    run = lambda: cs.complete_to_table(cs.spend_by_class_stream(cs.read_stream(spark, src, schema)), out, ck)
+    run()
+    run()
+    # A late visit (old START) arrives after the restart.
+    _drop(src, "b", [("e3", "p2", "2019-01-01T10:00:00Z", "wellness", None, "2.50", "")], ENC_COLUMNS)
+    run()
+    got = {r["encounter_class"]: (r["encounters"], r["total_cost"], r["payer_covered"])
+           for r in spark.read.parquet(out).collect()}
+    assert got == {"wellness": (2, Decimal("12.50"), Decimal("8.00")), None: (1, None, None)}
