@@ -164,3 +164,16 @@ def test_upsert_inserts_replaces_and_keeps(spark, scratch_dir):
     want = {f"k{i}": i for i in range(200)}
     want.update({"k5": -5, "k7": -7, "new": 1})
     assert got == want
+
+
+def test_landed_encounters_follow_the_typing_rules(spark, odd_dir, scratch_dir):
+    from claimlens.plans.sql_text import _expand_macros
+    from tests.compare import duck, normalized
+    land_tables(spark, odd_dir, scratch_dir, ("encounters",))
+    landed = spark.read.parquet(f"{scratch_dir}/encounters")
+    con = duck(odd_dir)
+    text_cols = [c for c in landed.columns if c not in ("BASE_ENCOUNTER_COST", "TOTAL_CLAIM_COST", "PAYER_COVERAGE")]
+    exprs = [f"CASE WHEN regexp_replace({c}, '^\\s+|\\s+$', '', 'g') <> '' THEN {c} END AS {c}" if c in text_cols
+             else f"MONEY({c}) AS {c}" for c in landed.columns]
+    want = con.execute(_expand_macros("SELECT " + ", ".join(exprs) + " FROM encounters")).fetchall()
+    assert sorted(normalized(landed.collect()), key=repr) == sorted(normalized(want), key=repr)
