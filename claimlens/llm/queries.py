@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimlens.llm import hilbert_shards, quality_rules, source_mix, token_files
+from claimlens.llm import decontamination, hilbert_shards, license_scan, passage_dedup, quality_classifier, quality_rules, shingle_join, source_mix, token_files, toxicity
 from claimlens.llm.tables import read_table
 
 SHARDS = 16
@@ -41,3 +41,38 @@ def token_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all documents as token files and read back where each lies."""
     files = token_files.write_token_files(read_table(spark, data_dir, "documents"), default_tokenizer(), END_ID)
     return token_files.read_documents(files)
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's group of near copies by 4-word shingles, at 85 %."""
+    return shingle_join.similar_groups(read_table(spark, data_dir, "documents"))
+
+
+def license_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licence phrases and notices in every document."""
+    return license_scan.scan_licenses(read_table(spark, data_dir, "documents"))
+
+
+def without_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without passages of 35 words that repeat."""
+    left = passage_dedup.remove_repeats(read_table(spark, data_dir, "documents"))
+    return left.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def scored_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's quality score by two co-trained views, and whether it is kept."""
+    scored = quality_classifier.score_quality(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
+    return scored.select("doc_id", "quality_score", (F.col("quality_score") >= 0.5).alias("kept"))
+
+
+def scored_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's toxicity score; a fifth of all ids is never learnt from."""
+    docs, labels = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels")
+    held_out = F.coalesce(F.crc32(F.encode(F.col("doc_id").cast("string"), "UTF-8")) % 5 == 0, F.lit(False))
+    model = toxicity.fit_toxicity(docs, labels.where(~held_out), ~held_out)
+    return toxicity.score_toxicity(docs, model).select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Benchmark items in documents: one row for each document and item."""
+    return decontamination.find_contamination(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))

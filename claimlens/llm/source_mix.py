@@ -17,10 +17,13 @@ from pyspark.sql import functions as F
 from claimlens.llm.ordering import running_totals
 from claimlens.llm.tables import stored
 from claimlens.llm.words import chunks, find_words
+from claimlens.operators.joins import broadcast_if_small
 
 WEIGHTS = (5, 2, 1)
 TOTAL_SHARE = 1.5
 MOST_REPEATS = 2.0
+# Rows of (id, source, copies) that may be broadcast.
+BROADCAST_ROWS = 500_000
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -93,12 +96,12 @@ def planned_copies(docs: DataFrame, seed: int = 1, **rule) -> DataFrame:
 def mix_sources(docs: DataFrame, seed: int = 1, **rule) -> DataFrame:
     """The mixed corpus: each row of ``docs`` as often as planned, with all its columns.
 
-    Rows that share a ``doc_id`` and source take the copies planned for them together,
-    spread over them.
+    Rows that share a ``doc_id`` and source take equal numbers of copies, together
+    at least as many as planned.
     """
     planned = planned_copies(docs, seed, **rule).groupBy("doc_id", "source").agg(F.sum("copies").alias("_copies"), F.count(F.lit(1)).alias("_rows"))
-    left = docs.withColumn("_turn", F.lit(0))
-    plan = planned.withColumnsRenamed({"doc_id": "_id", "source": "_source"})
-    joined = left.join(plan, left["doc_id"].eqNullSafe(plan["_id"]) & left["source"].eqNullSafe(plan["_source"]))
+    plan = stored(planned.withColumnsRenamed({"doc_id": "_id", "source": "_source"}), "planned-copies")
+    same = docs["doc_id"].eqNullSafe(plan["_id"]) & docs["source"].eqNullSafe(plan["_source"])
     times = F.ceil(F.col("_copies") / F.col("_rows")).cast("int")
-    return joined.withColumn("_turn", F.explode(F.array_repeat(F.lit(0), times))).select(*docs.columns)
+    return (docs.join(broadcast_if_small(plan, BROADCAST_ROWS), same).where("_copies > 0")
+            .withColumn("_copy", F.explode(F.array_repeat(F.lit(0), times))).select(*docs.columns))
