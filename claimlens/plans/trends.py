@@ -179,7 +179,7 @@ def high_cost_persistence(encounters: DataFrame, fraction: float = COHORT_FRACTI
     top = ranked.join(sized, "year").where(F.col("_r") <= F.col("_k")).select("year", "patient_id", "_k")
     following = top.select(F.col("year").alias("_next_year"), F.col("patient_id").alias("_kept"))
     years = counts.select(F.col("year").alias("_y"))
-    with_next = top.join(years, (F.col("year").cast("int") + 1).cast("string") == F.col("_y"), "inner")
+    with_next = top.join(years, (F.col("year").try_cast("int") + 1).cast("string") == F.col("_y"), "inner")
     kept = with_next.join(
         following, (F.col("_y") == F.col("_next_year")) & F.col("patient_id").eqNullSafe(F.col("_kept")), "left")
     return kept.groupBy("year").agg(

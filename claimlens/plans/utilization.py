@@ -124,12 +124,11 @@ def inpatient_readmissions(encounters: DataFrame,
     adm = counted.where(F.col("_kind") == 0).select(
         F.col("PATIENT").alias("_p"), F.col("_adms_so_far").alias("_ord"),
         F.col("_t").alias("next_start"), F.col("_adm_id").alias("_next_id"))
-    dis = counted.where(F.col("_kind") == 1)
-    cand = dis.join(adm, F.col("PATIENT").eqNullSafe(F.col("_p"))
-                    & ((F.col("_ord") == F.col("_adms_so_far") + 1) | (F.col("_ord") == F.col("_adms_so_far") + 2)),
-                    "left")
-    # The stay's own admission never counts; take the earliest other one.
-    cand = cand.where(F.col("_next_id").isNull() | (F.col("_next_id") != F.col("_stay_id")))
+    # The stay's own admission never counts, so the two that follow are looked up.
+    dis = counted.where(F.col("_kind") == 1).withColumn(
+        "_wanted", F.explode(F.array(F.col("_adms_so_far") + 1, F.col("_adms_so_far") + 2)))
+    cand = dis.join(adm, F.col("PATIENT").eqNullSafe(F.col("_p")) & (F.col("_ord") == F.col("_wanted"))) \
+        .where(F.col("_next_id") != F.col("_stay_id"))
     nxt = cand.groupBy("_stay_id").agg(F.min("next_start").alias("next_start"))
     out = stays.join(nxt, F.col("Id") == F.col("_stay_id"), "left")
     gap = F.unix_seconds(F.col("next_start")) - F.unix_seconds(F.col("stop_ts"))

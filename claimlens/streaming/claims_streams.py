@@ -95,9 +95,9 @@ def unique_transactions(events: DataFrame) -> DataFrame:
 
 def charge_totals_by_procedure_stream(events: DataFrame) -> DataFrame:
     """Running charge lines and charged amount per procedure code."""
-    charges = unique_transactions(events).where(
+    charges = unique_transactions(events.where(
         (F.col("TYPE") == F.lit("CHARGE")) & F.col("PROCEDURECODE").isNotNull()
-        & (F.col("PROCEDURECODE") != F.lit("")))
+        & (F.col("PROCEDURECODE") != F.lit(""))))
     return charges.groupBy(F.col("PROCEDURECODE").alias("procedure_code")).agg(
         F.count(F.lit(1)).alias("claim_lines"),
         F.sum(parse_money(F.col("AMOUNT"))).cast(SUM_MONEY).alias("total_charged"))
@@ -106,7 +106,7 @@ def charge_totals_by_procedure_stream(events: DataFrame) -> DataFrame:
 def daily_charge_totals_stream(events: DataFrame) -> DataFrame:
     """Running charge lines and amount per UTC service date; a late posting
     still updates its day, since the aggregate keeps every day's state."""
-    charges = unique_transactions(events).where(F.col("TYPE") == F.lit("CHARGE")).select(
+    charges = unique_transactions(events.where(F.col("TYPE") == F.lit("CHARGE"))).select(
         utc_date(parse_utc_timestamp(F.col("FROMDATE"))).alias("service_date"),
         parse_money(F.col("AMOUNT")).alias("_amount")).where(F.col("service_date").isNotNull())
     return charges.groupBy("service_date").agg(

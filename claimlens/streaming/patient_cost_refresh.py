@@ -1,14 +1,13 @@
 """Keep the patient cost model current as encounter files arrive.
 
-The stored model has one row per distinct (Id, GENDER, BIRTHDATE) patients
-row with its multiplicity, visit count and cost, bucketed by Id.  Each
-micro-batch of encounters is aggregated per PATIENT, and only the buckets
-holding changed patients are rewritten (see ``claimlens.sources.upsert``).
-Every updated row records the batch id that last changed it, and the latest
-service time is stored with its batch id too, so a batch replayed after a
-failure is recognized and not added twice.  Ages are derived when the model
-is read, from the stored latest service time, so they follow it whenever a
-later START arrives.
+The stored table has one row per PATIENT value of the encounters: visits,
+cost and latest service time.  Each micro-batch is aggregated per PATIENT,
+and only the buckets holding changed patients are rewritten (see
+``claimlens.sources.upsert``).  Every row records the batch that last changed
+it, so a batch replayed after a failure is recognized and not added twice.
+The patients table is joined when the model is read.  So patients who are
+added later bring along all visits that arrived before them, and ages follow
+the latest service time.
 """
 
 from __future__ import annotations
@@ -18,22 +17,10 @@ from pyspark.sql import functions as F
 
 from claimlens.functions.money import MONEY, parse_money
 from claimlens.functions.time import age_elapsed, parse_date, parse_utc_timestamp
-from claimlens.sources.upsert import bucket_of, upsert
+from claimlens.sources.upsert import has_table, upsert
 from claimlens.streaming.claims_streams import read_stream, run_to_completion
 
-BUCKETS = 64
-
-
-def initial_model(patients: DataFrame) -> DataFrame:
-    """Every distinct patients row with its multiplicity and no visits yet."""
-    return patients.groupBy(F.col("Id").alias("patient_id"), F.col("GENDER").alias("gender"),
-                            F.col("BIRTHDATE").alias("birth_text")).agg(
-        F.count(F.lit(1)).alias("copies")).select(
-        "patient_id", "gender", "birth_text", "copies",
-        F.lit(0).cast("long").alias("encounters"), F.lit(0).cast(MONEY).alias("total_cost"),
-        F.lit(-1).cast("long").alias("last_batch"),
-        F.sha2(F.concat_ws("\u0001", F.col("patient_id"), F.coalesce(F.col("gender"), F.lit("\u0000")),
-                           F.coalesce(F.col("birth_text"), F.lit("\u0000"))), 256).alias("row_key"))
+TOTALS = "patient_key string, encounters long, total_cost decimal(18,2), latest_seconds long, last_batch long"
 
 
 class PatientCostRefresher:
@@ -41,50 +28,41 @@ class PatientCostRefresher:
 
     def __init__(self, spark: SparkSession, patients: DataFrame, model_dir: str):
         self.spark = spark
-        self.model = f"{model_dir}/model"
-        self.latest = f"{model_dir}/latest_start"
+        self.patients = patients
+        self.totals = f"{model_dir}/totals"
         self.staging = f"{model_dir}/staging"
-        try:
-            spark.read.parquet(self.model).schema
-        except Exception:
-            initial_model(patients).withColumn("bucket", bucket_of("patient_id", BUCKETS)) \
-                .write.mode("overwrite").partitionBy("bucket").parquet(self.model)
-            spark.createDataFrame([(None, -1)], "as_of_seconds long, last_batch long") \
-                .write.mode("overwrite").parquet(self.latest)
+
+    def _stored(self) -> DataFrame:
+        if has_table(self.spark, self.totals):
+            return self.spark.read.parquet(self.totals).drop("bucket")
+        return self.spark.createDataFrame([], TOTALS)
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
-        """Add one micro-batch of encounters to the stored model."""
-        spark = batch.sparkSession
-        batch = batch.select("PATIENT", "START", "TOTAL_CLAIM_COST").persist()
-        per_patient = batch.groupBy(F.col("PATIENT").alias("_pid")).agg(
+        """Add one micro-batch of encounters to the stored totals."""
+        # Visits without a patient still set the latest service time.
+        new = batch.groupBy(F.coalesce(F.col("PATIENT"), F.lit("\u0000")).alias("patient_key")).agg(
             F.count(F.lit(1)).alias("_visits"),
-            F.coalesce(F.sum(parse_money(F.col("TOTAL_CLAIM_COST"))), F.lit(0).cast(MONEY)).alias("_cost"))
-        changed_buckets = per_patient.select(bucket_of("_pid", BUCKETS).alias("bucket")).distinct()
-        stored = spark.read.parquet(self.model).join(F.broadcast(changed_buckets), "bucket", "left_semi")
-        updated = (stored.join(per_patient, F.col("patient_id") == F.col("_pid"), "inner")
-                   .where(F.col("last_batch") < F.lit(batch_id))
-                   .select("patient_id", "gender", "birth_text", "copies",
-                           (F.col("encounters") + F.col("_visits") * F.col("copies")).alias("encounters"),
-                           (F.col("total_cost") + F.col("_cost") * F.col("copies")).cast(MONEY).alias("total_cost"),
-                           F.lit(batch_id).cast("long").alias("last_batch"), "row_key"))
-        upsert(updated, self.model, "row_key", f"{self.staging}-{batch_id}", BUCKETS,
-               bucket_key="patient_id")
-        latest = spark.read.parquet(self.latest).first()
-        if latest["last_batch"] < batch_id:
-            batch_max = batch.agg(F.max(F.unix_seconds(parse_utc_timestamp(F.col("START"))))).first()[0]
-            values = [v for v in (latest["as_of_seconds"], batch_max) if v is not None]
-            spark.createDataFrame([(max(values) if values else None, batch_id)],
-                                  "as_of_seconds long, last_batch long") \
-                .write.mode("overwrite").parquet(self.latest)
-        batch.unpersist()
+            F.coalesce(F.sum(parse_money(F.col("TOTAL_CLAIM_COST"))), F.lit(0).cast(MONEY)).alias("_cost"),
+            F.max(F.unix_seconds(parse_utc_timestamp(F.col("START")))).alias("_latest"))
+        known = new.join(self._stored(), "patient_key", "left")
+        upsert(known.where(F.col("last_batch").isNull() | (F.col("last_batch") < F.lit(batch_id))).select(
+            "patient_key",
+            (F.coalesce("encounters", F.lit(0)) + F.col("_visits")).cast("long").alias("encounters"),
+            (F.coalesce("total_cost", F.lit(0)) + F.col("_cost")).cast(MONEY).alias("total_cost"),
+            F.greatest("latest_seconds", "_latest").alias("latest_seconds"),
+            F.lit(batch_id).cast("long").alias("last_batch")), self.totals, "patient_key", f"{self.staging}-{batch_id}")
 
     def read_model(self) -> DataFrame:
-        """The patient cost model with ages at the latest service time seen."""
-        as_of = self.spark.read.parquet(self.latest).agg(F.max("as_of_seconds")).scalar()
-        return self.spark.read.parquet(self.model).withColumn("_as_of", as_of).select(
-            "patient_id", "gender",
-            age_elapsed(parse_date(F.col("birth_text")), F.col("_as_of")).cast("int").alias("age"),
-            "encounters", "total_cost")
+        """One row per distinct patients row, with the age at the latest service time seen."""
+        totals = self._stored()
+        as_of = totals.agg(F.max("latest_seconds")).scalar()
+        people = self.patients.groupBy("Id", "GENDER", "BIRTHDATE").agg(F.count(F.lit(1)).alias("_copies"))
+        both = people.join(totals, F.col("Id") == F.col("patient_key"), "left").withColumn("_as_of", as_of)
+        return both.select(
+            F.col("Id").alias("patient_id"), F.col("GENDER").alias("gender"),
+            age_elapsed(parse_date(F.col("BIRTHDATE")), F.col("_as_of")).cast("int").alias("age"),
+            (F.coalesce("encounters", F.lit(0)) * F.col("_copies")).cast("long").alias("encounters"),
+            (F.coalesce("total_cost", F.lit(0)) * F.col("_copies")).cast(MONEY).alias("total_cost"))
 
 
 def refresh_patient_cost(spark: SparkSession, patients: DataFrame, source: str, schema,
