@@ -26,8 +26,6 @@ WINDOW_WORDS = 35
 RUN_WORDS = 8
 # Minimisers with more super-windows than this are split into single windows.
 MOST_IN_BUCKET = 20_000
-# Rows of (document, first word, last word) that may be broadcast: some 50 MB.
-BROADCAST_ROWS = 2_000_000
 
 
 def super_windows(texts: pa.Array, window: int, run: int) -> dict[str, np.ndarray]:
@@ -182,8 +180,7 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW_WORDS, run: int = RUN_W
     """
     rows = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("row"))
     ranges = stored(repeated_windows(rows.select("row", "text"), window, run, most).distinct(), "repeated-windows")
-    small = ranges.count() <= BROADCAST_ROWS
     spans = ranges.groupBy("row").agg(F.collect_list(F.struct("first", "last")).alias("ranges"))
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return (rows.join(F.broadcast(spans) if small else spans, "row", "left").select("doc_id", "text", "ranges")
+    return (rows.join(spans, "row", "left").select("doc_id", "text", "ranges")
             .mapInArrow(_remove(window), f"doc_id {kind}, n_words long, n_removed long, text string"))
