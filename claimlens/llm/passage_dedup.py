@@ -11,7 +11,7 @@ only strings whose minimiser occurs again travel at all.
 from __future__ import annotations
 
 import hashlib
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -92,37 +92,47 @@ def _pack(window: int) -> Callable:
 
 def _repeats(window: int) -> Callable:
     """From strings sorted by minimiser: ranges of windows that occur twice or more."""
-    def bucket(strings: list[tuple]) -> Iterator[tuple]:
-        cut = []
-        for row, first, packed in strings:
-            ends = np.flatnonzero(np.frombuffer(packed, np.uint8) == 0x20)
-            begin, end = [0, *(ends + 1).tolist()], [*ends.tolist(), len(packed)]
-            cut.append((row, first, [packed[b:e] for b, e in zip(begin, end[window - 1:], strict=False)]))
-        often = Counter(w for _, _, windows in cut for w in windows)
-        for row, first, windows in cut:
-            open_at = None
-            for i, w in enumerate([*windows, None]):
-                if w is not None and often[w] > 1:
-                    open_at = i if open_at is None else open_at
-                elif open_at is not None:
-                    yield row, first + open_at, first + i - 1
-                    open_at = None
+    def windows(packed: bytes) -> Iterator[bytes]:
+        ends = np.flatnonzero(np.frombuffer(packed, np.uint8) == 0x20).tolist()
+        for begin, end in zip([0, *(e + 1 for e in ends)], [*ends, len(packed)][window - 1:], strict=False):
+            yield packed[begin:end]
+
+    def bucket(places: dict[bytes, list[tuple]]) -> Iterator[tuple]:
+        """Equal strings are looked at once, so thousands of copies of a passage cost no more than one."""
+        often: Counter = Counter()
+        for packed, here in places.items():
+            for w in windows(packed) if len(places) > 1 or len(here) == 1 else ():
+                often[w] += len(here)
+        for packed, here in places.items():
+            if len(here) > 1:
+                repeated = [(0, packed.count(b" ") + 1 - window)]
+            else:
+                repeated = _runs_of_true([often[w] > 1 for w in windows(packed)])
+            for row, first in here:
+                for begin, end in repeated:
+                    yield row, first + begin, first + end
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        key, held = None, []
+        key, held = None, defaultdict(list)
         for batch in batches:
             out = []
-            for k, *string in zip(*(batch.column(c).to_pylist() for c in ("key", "row", "first", "packed")), strict=True):
+            for k, row, first, packed in zip(*(batch.column(c).to_pylist() for c in ("key", "row", "first", "packed")), strict=True):
                 if k != key:
                     out += bucket(held)
-                    key, held = k, []
-                held.append(string)
+                    key, held = k, defaultdict(list)
+                held[packed].append((row, first))
             yield _ranges(out)
         yield _ranges(list(bucket(held)))
 
     return find
 
 
+def _runs_of_true(flags: list[bool]) -> list[tuple[int, int]]:
+    """First and last place of each run of true values."""
+    edges = np.flatnonzero(np.diff(np.array([False, *flags, False], np.int8))).tolist()
+    return [(begin, end - 1) for begin, end in zip(edges[::2], edges[1::2], strict=True)]
+
+
 def _ranges(rows: list[tuple]) -> pa.RecordBatch:
     return pa.record_batch([pa.array([r[i] for r in rows], pa.int64()) for i in range(3)], names=["row", "first", "last"])
 

@@ -16,7 +16,7 @@ import pyarrow as pa
 import pyarrow.compute
 
 # Bytes of text worked on at once: hashing needs some 60 bytes of memory for each.
-CHUNK_BYTES = 2 << 20
+CHUNK_BYTES = 1 << 20
 
 _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
