@@ -17,9 +17,9 @@ import sys
 
 from claimlens import jobs
 from claimlens.plans import metrics, models, pipeline
-from claimlens.session import build_session
+from claimlens.session import build_session, run_folder
 from claimlens.sources.landing import land_tables
-from claimlens.sources.tables import CLAIMS_TABLES, ClaimsTables
+from claimlens.sources.tables import CLAIMS_TABLES, ClaimsTables, read_table, table_path
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -57,7 +57,12 @@ def main(argv: list[str] | None = None) -> int:
         job = getattr(jobs, args.name, None)
         if job is None or args.name.startswith("_"):
             raise SystemExit(f"unknown job {args.name!r}")
-        result = job(spark, args.data)
+        data = args.data
+        if args.format == "csv":   # jobs read Parquet tables
+            data = run_folder(spark, "csv_tables")
+            for name in CLAIMS_TABLES:
+                read_table(spark, args.data, name, "csv").write.parquet(table_path(data, name))
+        result = job(spark, data)
         if args.out:
             result.write.mode("overwrite").parquet(args.out)
         else:

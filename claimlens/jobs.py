@@ -820,3 +820,39 @@ def payer_switch_cost_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spend in the year before and after each payer change."""
     from claimlens.plans import utilization
     return utilization.payer_switch_cost_impact(_tables(spark, data_dir).encounters)
+
+
+# Contracting and collections -----------------------------------------------------
+
+def cost_per_member_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly cost per living patient with a twelve-month rolling rate."""
+    from claimlens.plans import contracting
+    t = _tables(spark, data_dir)
+    return contracting.cost_per_member_month(t.patients, t.encounters)
+
+
+def organization_case_mix_cost(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cost of each care organization against its mix of visits."""
+    from claimlens.plans import contracting
+    return contracting.organization_case_mix_cost(_tables(spark, data_dir).encounters)
+
+
+def receivables_aging_by_payer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Open balances of charge lines by payer and age."""
+    from claimlens.plans import contracting
+    t = _tables(spark, data_dir)
+    return contracting.receivables_aging_by_payer(t.claims_transactions, t.encounters, t.payers)
+
+
+def total_cost_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The steps between the totals of encounter and patient reports."""
+    from claimlens.plans import contracting
+    t = _tables(spark, data_dir)
+    return contracting.total_cost_bridge(t.encounters, t.payers, t.patients)
+
+
+def warehouse_report_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every cell of the six reports on type-inferred tables."""
+    from claimlens.plans import pipeline
+    from claimlens.session import run_folder
+    return pipeline.warehouse_report_tables(spark, data_dir, run_folder(spark, "warehouse_reports"))

@@ -8,19 +8,22 @@ wrote, so its result is what a downstream reader sees.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from claimlens.functions.money import parse_money
 from claimlens.functions.text import blank_to_null, is_blank, trimmed
 from claimlens.functions.time import parse_utc_timestamp
+from claimlens.operators.ranking import global_row_number
 from claimlens.plans import models, reports
 from claimlens.plans.audits import validate_encounters
 from claimlens.sources.csv import read_csv_text, write_csv
 from claimlens.sources.landing import land_tables
-from claimlens.sources.tables import CLAIMS_TABLES, ClaimsTables
+from claimlens.sources.tables import CLAIMS_TABLES, MONEY_COLUMNS, REQUIRED_COLUMNS, TEXT_COLUMNS, ClaimsTables
 from claimlens.sources.upsert import upsert
 
 REPORTS = ("by_encounter_class", "by_payer", "top_conditions_by_cost", "high_cost_patients",
@@ -110,17 +113,18 @@ _TIMESTAMP_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}Z?$
 _DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 
 
-def infer_types(df: DataFrame, keep_text=()) -> DataFrame:
+def infer_types(df: DataFrame, keep_text=(), money=()) -> DataFrame:
     """Type text columns the way a warehouse loader's autodetect would.
 
     One aggregation pass counts, per column, the non-blank values and those
     matching integer, decimal, timestamp and date text; a column whose every
-    non-blank value matches becomes that type.  Blank text becomes NULL.
+    non-blank value matches becomes that type.  Empty text becomes NULL.
     Columns in ``keep_text`` (ids, codes, labels) are not inferred, so a
-    code such as '007' keeps its leading zeros.
+    code such as '007' keeps its leading zeros.  Columns in ``money`` become
+    exact decimals, so large amounts keep every digit.
     """
     text_cols = [f.name for f in df.schema.fields
-                 if isinstance(f.dataType, T.StringType) and f.name not in keep_text]
+                 if isinstance(f.dataType, T.StringType) and f.name not in keep_text and f.name not in money]
     checks = []
     for c in text_cols:
         v = trimmed(F.col(c))
@@ -134,8 +138,11 @@ def infer_types(df: DataFrame, keep_text=()) -> DataFrame:
     cols = []
     for f in df.schema.fields:
         c = F.col(f.name)
+        if f.name in money:
+            cols.append(parse_money(c).alias(f.name))
+            continue
         if f.name in keep_text:
-            cols.append(blank_to_null(c).alias(f.name))
+            cols.append(F.when(c != "", c).alias(f.name))
             continue
         if f.name not in text_cols:
             cols.append(c)
@@ -155,20 +162,17 @@ def infer_types(df: DataFrame, keep_text=()) -> DataFrame:
     return df.select(*cols)
 
 
-# Ids, codes and labels stay text even when every value looks like a number.
-TEXT_COLUMNS = {"Id", "ID", "PATIENT", "PATIENTID", "PAYER", "ENCOUNTER", "APPOINTMENTID", "CODE",
-                 "PROCEDURECODE", "DESCRIPTION", "NOTES", "NAME", "OWNERSHIP", "GENDER", "TYPE",
-                 "ENCOUNTERCLASS", "BIRTHDATE", "START"}
-
-
-def _as_warehouse_table(df: DataFrame) -> DataFrame:
-    return infer_types(df, keep_text=TEXT_COLUMNS)
+# The reports compare START and cut its year from it, and read BIRTHDATE by their own rule.
+_REPORT_TEXT = TEXT_COLUMNS | {"START", "BIRTHDATE"}
+_REPORT_COLUMNS = {**REQUIRED_COLUMNS, "claims_transactions": ("TYPE", "PROCEDURECODE", "NOTES", "AMOUNT")}
 
 
 class _InferredTables(ClaimsTables):
+    """The columns that the reports use, with inferred types."""
+
     def table(self, name: str) -> DataFrame:
         if name not in self._cache:
-            self._cache[name] = _as_warehouse_table(super().table(name))
+            self._cache[name] = infer_types(super().table(name).select(*_REPORT_COLUMNS[name]), _REPORT_TEXT, MONEY_COLUMNS[name])
         return self._cache[name]
 
 
@@ -183,6 +187,47 @@ def warehouse_inferred_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(counts, "report string, row_count bigint")
 
 
+# The measure that each report starts with the largest of; the others follow their first columns.
+REPORT_MEASURES = {
+    "by_encounter_class": "total_cost",
+    "by_payer": "total_cost",
+    "top_conditions_by_cost": "encounter_cost",
+    "high_cost_patients": "total_cost",
+    "top_procedures_by_charges": "total_charged",
+}
+
+
+def _plain_text(df: DataFrame, name: str) -> Column:
+    """A report value as text: numbers without exponent or needless zeros."""
+    if isinstance(df.schema[name].dataType, T.DoubleType):
+        # Reports round to two places at most; adding 0.0 turns -0.0 into 0.0.
+        return F.when(F.col(name).isNotNull(), F.regexp_replace(F.format_string("%.4f", F.col(name) + F.lit(0.0)), r"\.?0+$", ""))
+    return F.col(name).cast("string")
+
+
+def warehouse_report_tables(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
+    """Write the warehouse variant's six reports as tables and return their cells.
+
+    Each table ``out_dir/<report>`` replaces an earlier one and numbers its
+    rows in the report's order; ties follow all columns from left to right.
+    Returns report, row_no, column_name, value.
+    """
+    built = standard_reports(_InferredTables(spark, data_dir), age_rule="calendar")
+    cells = []
+    try:
+        for name, df in built.items():
+            order = [F.desc_nulls_last(REPORT_MEASURES[name])] if name in REPORT_MEASURES else []
+            order += [F.asc_nulls_first(c) for c in df.columns]
+            path = f"{out_dir.rstrip('/')}/{name}"
+            global_row_number(df, order, "row_no").write.mode("overwrite").parquet(path)
+            table = spark.read.parquet(path)
+            pairs = F.array(*[F.struct(F.lit(c).alias("column_name"), _plain_text(table, c).alias("value")) for c in df.columns])
+            cells.append(table.select(F.lit(name).alias("report"), "row_no", F.inline(pairs)))
+    finally:
+        built.release()
+    return reduce(DataFrame.unionAll, cells)
+
+
 def dedup_claim_transactions(spark: SparkSession, claims: DataFrame, out_dir: str) -> DataFrame:
     """Write claim transactions with exact repeated rows removed; read back."""
     claims.dropDuplicates().write.mode("overwrite").parquet(out_dir)

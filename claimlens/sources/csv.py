@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from claimlens.functions.text import landed_name
+from claimlens.sources.tables import TEXT_COLUMNS
 
 CSV_READ_OPTIONS = {
     "header": "true",
@@ -36,24 +37,37 @@ CSV_WRITE_OPTIONS = {
 
 
 def read_claims_csv(spark: SparkSession, path: str, infer_types: bool = False,
-                    multi_line: bool = True, **options: str) -> DataFrame:
+                    multi_line: bool = True, clean_headers: bool = True, **options: str) -> DataFrame:
     """Read a claims CSV (file, folder or glob) with every column as text.
 
-    ``infer_types=True`` is the warehouse variant: column types are
-    inferred from the data and blank fields load as NULL.  ``multi_line``
-    can be turned off for very large inputs without embedded line breaks,
-    which lets Spark split each file across tasks.
+    Header names are cleaned: 'TOTAL CLAIM COST' loads as TOTAL_CLAIM_COST.
+    ``infer_types=True`` is the warehouse variant: blank fields load as NULL
+    and types are inferred from the data, but ids, codes and labels stay text.
+    ``multi_line`` can be turned off for very large inputs without embedded
+    line breaks, which lets Spark split each file across tasks.
     """
     opts = dict(CSV_READ_OPTIONS)
     opts["multiLine"] = "true" if multi_line else "false"
     opts["inferSchema"] = "true" if infer_types else "false"
     opts.update(options)
-    return spark.read.options(**opts).csv(path)
+    df = spark.read.options(**opts).csv(path)
+    if infer_types:
+        schema = T.StructType([T.StructField(f.name, T.StringType() if landed_name(f.name) in TEXT_COLUMNS else f.dataType)
+                               for f in df.schema.fields])
+        df = spark.read.options(**opts | {"inferSchema": "false"}).schema(schema).csv(path)
+    return normalize_columns(df) if clean_headers else df
 
 
 def normalize_columns(df: DataFrame) -> DataFrame:
-    """Rename every column to its landed name (non-word characters to '_')."""
-    return df.toDF(*[landed_name(c) for c in df.columns])
+    """Rename every column to its landed name (non-word characters to '_').
+
+    Two headers that clean to one name are an error.
+    """
+    names = [landed_name(c) for c in df.columns]
+    twice = sorted({n for n in names if names.count(n) > 1})
+    if twice:
+        raise ValueError(f"several columns clean to one name: {twice}")
+    return df.toDF(*names)
 
 
 def csv_ready(df: DataFrame) -> DataFrame:
@@ -81,7 +95,8 @@ def _plain_double_text(col):
     """
     text = col.cast("decimal(38,10)").cast("string")
     stripped = F.regexp_replace(text, r"0+$", "")
-    return F.when(stripped.endswith("."), F.concat(stripped, F.lit("0"))).otherwise(stripped)
+    plain = F.when(stripped.endswith("."), F.concat(stripped, F.lit("0"))).otherwise(stripped)
+    return F.when(col == 0, "0.0").otherwise(plain)   # a zero decimal may print as 0E-10
 
 
 def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:

@@ -33,6 +33,13 @@ MONEY_COLUMNS = {
     "claims_transactions": ("AMOUNT", "PAYMENTS", "ADJUSTMENTS", "TRANSFERS", "OUTSTANDING"),
 }
 
+# Ids, codes and labels: text even where every value looks like a number, so '007' keeps its zeros.
+TEXT_COLUMNS = frozenset((
+    "Id", "ID", "PATIENT", "PATIENTID", "PAYER", "ENCOUNTER", "CLAIMID", "APPOINTMENTID", "ORGANIZATION", "PROVIDER",
+    "PROVIDERID", "PATIENTINSURANCEID", "PLACEOFSERVICE", "DEPARTMENTID", "CODE", "PROCEDURECODE", "REASONCODE",
+    "MODIFIER1", "DIAGNOSISREF1", "SYSTEM", "ZIP", "PHONE", "DESCRIPTION", "REASONDESCRIPTION", "NOTES", "NAME",
+    "OWNERSHIP", "GENDER", "TYPE", "METHOD", "ENCOUNTERCLASS"))
+
 
 class MissingTableError(FileNotFoundError):
     """A claims table the job needs is not in the data folder."""
