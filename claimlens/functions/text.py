@@ -7,13 +7,13 @@ import re
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Leading or trailing white space (Java regex \s: space, tab, line breaks).
-_EDGE_SPACE = r"^\s+|\s+$"
+# White space removed around values: space, tab, line and page breaks.
+_SPACE = " \t\n\x0b\f\r"
 
 
 def trimmed(col: Column) -> Column:
     """The text with surrounding white space removed."""
-    return F.regexp_replace(col, _EDGE_SPACE, "")
+    return F.btrim(col, F.lit(_SPACE))
 
 
 def is_blank(col: Column) -> Column:

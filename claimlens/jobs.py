@@ -285,7 +285,8 @@ def spend_by_year_and_class(spark: SparkSession, data_dir: str) -> DataFrame:
 def cost_by_payer_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cost, coverage and patients per payer type."""
     from claimlens.plans import trends
-    return trends.cost_by_payer_type(_enc(_tables(spark, data_dir)))
+    t = _tables(spark, data_dir)
+    return trends.cost_by_payer_type(models.payer_type_totals_by_patient(t.encounters, t.payers, t.patients))
 
 
 def coverage_by_class_and_payer(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -303,7 +304,8 @@ def spend_rollup_class_payer_type(spark: SparkSession, data_dir: str) -> DataFra
 def uninsured_patient_burden(spark: SparkSession, data_dir: str) -> DataFrame:
     """What uninsured encounters left each patient to pay."""
     from claimlens.plans import trends
-    return trends.uninsured_patient_burden(_enc(_tables(spark, data_dir)))
+    t = _tables(spark, data_dir)
+    return trends.uninsured_patient_burden(models.payer_type_totals_by_patient(t.encounters, t.payers, t.patients))
 
 
 def condition_cost_by_payer_type(spark: SparkSession, data_dir: str) -> DataFrame:

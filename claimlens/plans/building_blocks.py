@@ -77,10 +77,16 @@ def join_encounter_patient(encounters: DataFrame, patients: DataFrame) -> DataFr
 
 def join_patient_encounters(patients: DataFrame, encounters: DataFrame) -> DataFrame:
     """Patients left-joined to their encounters: patients without visits stay
-    with a NULL encounter; orphan encounters drop out."""
+    with a NULL encounter; orphan encounters drop out.
+
+    An inner join, which adaptive execution can split at a patient with very
+    many encounters, and beside it the patients that have none.
+    """
     enc = encounters.select(F.col("Id").alias("encounter_id"), F.col("PATIENT").alias("_pat"))
-    return patients.join(enc, F.col("Id") == F.col("_pat"), "left").select(
-        F.col("Id").alias("patient_id"), "encounter_id")
+    seen = enc.select("_pat").distinct()
+    without = patients.join(seen, F.col("Id") == F.col("_pat"), "left_anti")
+    return patients.join(enc, F.col("Id") == F.col("_pat")).select(F.col("Id").alias("patient_id"), "encounter_id").union(
+        without.select("Id", F.lit(None).cast(enc.schema["encounter_id"].dataType)))
 
 
 def join_condition_encounter(conditions: DataFrame, encounters: DataFrame) -> DataFrame:
@@ -119,9 +125,11 @@ def count_rows(encounters: DataFrame) -> DataFrame:
 
 def count_non_null(patients: DataFrame, encounters: DataFrame) -> DataFrame:
     """Per patients row, the matching encounters counted by encounter id (0
-    for a patient without visits)."""
-    return join_patient_encounters(patients, encounters).groupBy("patient_id").agg(
-        F.count("encounter_id").alias("encounters"))
+    for a patient without visits).  Encounters are counted before the join."""
+    visits = encounters.groupBy(F.col("PATIENT").alias("_pat")).agg(F.count("Id").alias("_visits"))
+    rows = patients.groupBy(F.col("Id").alias("patient_id")).agg(F.count(F.lit(1)).alias("_rows"))
+    return rows.join(visits, F.col("patient_id") == F.col("_pat"), "left").select(
+        "patient_id", (F.col("_rows") * F.coalesce("_visits", F.lit(0))).alias("encounters"))
 
 
 def count_distinct(conditions: DataFrame) -> DataFrame:

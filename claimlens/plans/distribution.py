@@ -18,7 +18,7 @@ from claimlens.functions.money import MONEY, parse_money
 from claimlens.functions.rounding import ratio_half_up
 from claimlens.operators.joins import broadcast_if_small, join_on_keys
 from claimlens.operators.materialize import small_or_checkpoint
-from claimlens.operators.ranking import global_row_number, global_running_sum, grouped_row_number
+from claimlens.operators.ranking import global_running_sum
 from claimlens.operators.selection import nearest_rank_percentiles
 from claimlens.plans.audits import distinct_by_key
 from claimlens.plans.metrics import top_cost_decile_patients
@@ -26,6 +26,7 @@ from claimlens.session import ensure_checkpoint_dir
 
 SUM_MONEY = "decimal(28,2)"
 WIDE = "decimal(38,0)"
+COUNT = "decimal(20,0)"
 
 
 def encounter_cost_percentiles_by_class(encounters: DataFrame) -> DataFrame:
@@ -54,21 +55,22 @@ def encounter_cost_percentiles_by_class(encounters: DataFrame) -> DataFrame:
 def patient_cost_gini(patient_costs: DataFrame) -> DataFrame:
     """Gini coefficient of patient total cost, zeros included.
 
-    With costs sorted ascending and numbered 1..n, the sum of |x_i - x_j|
-    over all ordered pairs is 2 x sum((2i - n - 1) x_i), so the coefficient
-    needs one distributed numbering and one exact sum, never the pairs.
+    With n patients, a cost x that c patients have and that p patients fall
+    below adds x * c * (2p + c - n) to half the sum of all differences.
+    Patients are first counted by cost, so that very many equal costs, such as
+    zero, are one row of the distributed running sum.
     """
-    totals = patient_costs.agg(F.count(F.lit(1)).alias("_n"), F.sum("total_cost").alias("_sum"))
-    n = totals.select("_n").first()[0]
-    ranked = global_row_number(patient_costs.select("total_cost"), [F.asc("total_cost")], "_i")
-    weighted = ranked.agg(
-        F.sum((F.col("_i") * 2 - F.lit(n) - 1).cast(WIDE) * F.col("total_cost"))).scalar()
-    return totals.select(
-        F.col("_n").alias("patients"),
-        F.coalesce(F.col("_sum"), F.lit(0)).cast(SUM_MONEY).alias("total_cost"),
-        F.when(F.col("_sum") != 0,
-               weighted.cast("double") / (F.col("_n").cast("double") * F.col("_sum").cast("double")))
-        .alias("gini"))
+    costs = patient_costs.groupBy("total_cost").agg(F.count(F.lit(1)).cast(SUM_MONEY).alias("_c"))
+    placed = global_running_sum(costs, [F.asc("total_cost")], "_c", sum_name="_upto")
+    cents, c = (F.col("total_cost") * 100).cast(WIDE), F.col("_c").cast(COUNT)
+    below = (F.col("_upto") - F.col("_c")).cast(COUNT)
+    sums = placed.agg(F.coalesce(F.sum(c), F.lit(0)).cast(COUNT).alias("_n"), F.sum(cents * c).cast(WIDE).alias("_sum"),
+                      F.sum(cents * c * (below * 2 + c).cast(COUNT)).cast(WIDE).alias("_placed"))
+    spread = F.col("_placed") - F.col("_sum") * F.col("_n")
+    return sums.select(
+        F.col("_n").cast("long").alias("patients"),
+        F.coalesce(F.col("_sum") / 100, F.lit(0)).cast(SUM_MONEY).alias("total_cost"),
+        F.when(F.col("_sum") != 0, spread.cast("double") / (F.col("_n").cast("double") * F.col("_sum").cast("double"))).alias("gini"))
 
 
 def patient_cost_pareto_curve(patient_costs: DataFrame) -> DataFrame:
@@ -91,19 +93,20 @@ def cost_rank_within_age_sex(patient_costs: DataFrame) -> DataFrame:
     """Each patient's rank by cost within its age band and sex cell (ties
     share a rank) and share of the cell's cost.
 
-    Ranks come from distributed numbering within cells: a patient's rank is
-    the first position holding its cost in its cell.
+    Patients are counted by cell and cost.  A distributed running sum of these
+    counts gives the number of costlier patients in the cell, so equal costs
+    never gather in one partition of a sort.
     """
-    cells = patient_costs.select(age_band(F.col("age")).alias("age_band"), "gender", "patient_id",
-                                 "total_cost")
-    numbered = grouped_row_number(cells, ["age_band", "gender"], [F.desc("total_cost")], "_pos")
-    firsts = numbered.groupBy("age_band", "gender", "total_cost").agg(F.min("_pos").alias("rank_in_cell"))
-    ranked = join_on_keys(numbered, firsts, ["age_band", "gender", "total_cost"])
-    totals = cells.groupBy("age_band", "gender").agg(F.sum("total_cost").alias("_cell_total"))
-    joined = join_on_keys(ranked, broadcast_if_small(totals), ["age_band", "gender"])
-    return joined.select(
-        "age_band", "gender", "patient_id", "total_cost",
-        F.col("rank_in_cell").cast("int").alias("rank_in_cell"),
+    cell = ["age_band", "gender"]
+    patients = patient_costs.select(age_band(F.col("age")).alias("age_band"), "gender", "patient_id", "total_cost")
+    costs = patients.groupBy(*cell, "total_cost").agg(F.count(F.lit(1)).cast(SUM_MONEY).alias("_c"))
+    placed = global_running_sum(costs, [F.asc_nulls_first("age_band"), F.asc_nulls_first("gender"), F.desc("total_cost")], "_c", sum_name="_upto") \
+        .withColumn("_before", F.col("_upto") - F.col("_c"))
+    cells = placed.groupBy(*cell).agg(F.min("_before").alias("_start"), F.sum(F.col("total_cost") * F.col("_c")).cast(SUM_MONEY).alias("_cell_total"))
+    ranks = join_on_keys(placed.select(*cell, "total_cost", "_before"), cells, cell).select(
+        *cell, "total_cost", (F.col("_before") - F.col("_start") + 1).cast("int").alias("rank_in_cell"), "_cell_total")
+    return join_on_keys(patients, ranks, [*cell, "total_cost"]).select(
+        *cell, "patient_id", "total_cost", "rank_in_cell",
         ratio_half_up(F.col("total_cost"), F.col("_cell_total"), 100, 2).alias("pct_of_cell"))
 
 
@@ -151,7 +154,7 @@ def _outside(bounds: dict) -> F.Column:
     return (F.col("_x") < _interval_lookup(bounds, 0)) | (F.col("_x") > _interval_lookup(bounds, 1))
 
 
-def encounter_cost_outlier_trimming(encounters: DataFrame, sigmas: int = 3, max_rounds: int = 100) -> DataFrame:
+def encounter_cost_outlier_trimming(encounters: DataFrame, sigmas: int = 3) -> DataFrame:
     """Flag extreme encounter costs per site of care by repeated trimming.
 
     Each round computes, per class, the mean m and population standard
@@ -178,7 +181,7 @@ def encounter_cost_outlier_trimming(encounters: DataFrame, sigmas: int = 3, max_
     kept_bounds: dict = {}
     counts: dict = {}
     try:
-        for _ in range(max_rounds):
+        while True:   # each round but the last removes a row
             kept = rows.where(~_outside(kept_bounds)) if kept_bounds else rows
             current = kept.groupBy(_class_key().alias("_key")).agg(
                 F.count(F.lit(1)).alias("n"), F.sum("_x").cast("decimal(38,0)").alias("s1"),
@@ -192,15 +195,11 @@ def encounter_cost_outlier_trimming(encounters: DataFrame, sigmas: int = 3, max_
             rounds.append(this_round)
             kept_bounds = {k: (max(lo, kept_bounds.get(k, (lo, hi))[0]), min(hi, kept_bounds.get(k, (lo, hi))[1]))
                            for k, (lo, hi) in this_round.items()}
-        else:
-            raise RuntimeError("outlier trimming did not converge")
-        removed = None
-        for i, bounds in enumerate(rounds, start=1):
-            test = _outside(bounds)
-            removed = F.when(test, F.lit(i)) if removed is None else removed.when(test, F.lit(i))
-        round_removed = (removed if removed is not None else F.lit(None)).cast("int")
-        out = rows.select("encounter_id", "encounter_class", "cost", round_removed.alias("round_removed"))
-        return out.select("encounter_id", "encounter_class", "cost",
-                          F.col("round_removed").isNotNull().alias("outlier"), "round_removed").checkpoint()
     finally:
         rows.unpersist()
+    if not kept_bounds:   # no row has a cost
+        return rows.select("encounter_id", "encounter_class", "cost", F.lit(False).alias("outlier"), F.lit(None).cast("int").alias("round_removed"))
+    # The intervals are constants, so the result is one scan of the encounters.
+    removed = F.coalesce(*[F.when(_outside(bounds), F.lit(i)) for i, bounds in enumerate(rounds, start=1)])
+    return rows.withColumn("round_removed", removed).select(
+        "encounter_id", "encounter_class", "cost", F.col("round_removed").isNotNull().alias("outlier"), "round_removed")

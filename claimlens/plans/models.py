@@ -76,6 +76,25 @@ def encounter_claims(encounters: DataFrame, payers: DataFrame, patients: DataFra
         parse_date(F.col("_birth_text")).alias("birthdate"))
 
 
+def payer_type_totals_by_patient(encounters: DataFrame, payers: DataFrame, patients: DataFrame) -> DataFrame:
+    """The encounter claims added up per patient and payer type.
+
+    Equal to grouping ``encounter_claims``, but encounters are aggregated
+    before they meet patients; repeated patients rows multiply the sums.
+    """
+    pay = payers.select(F.col("Id").alias("_payer_key"), payer_type(F.col("NAME"), F.col("OWNERSHIP")).alias("_type"))
+    cost, covered = parse_money(F.col("TOTAL_CLAIM_COST")), parse_money(F.col("PAYER_COVERAGE"))
+    unknown = payer_type(F.lit(None).cast("string"), F.lit(None).cast("string"))
+    sums = (encounters.select("PATIENT", "PAYER", cost.alias("total_cost"), covered.alias("payer_coverage"), (cost - covered).alias("patient_resp"))
+            .join(broadcast_if_small(pay), F.col("PAYER") == F.col("_payer_key"), "left")
+            .groupBy(F.col("PATIENT").alias("patient_id"), F.coalesce("_type", unknown).alias("payer_type"))
+            .agg(F.count(F.lit(1)).alias("encounters"), *[F.sum(c).alias(c) for c in ("total_cost", "payer_coverage", "patient_resp")]))
+    copies = patients.groupBy(F.col("Id").alias("_patient_key")).agg(F.count(F.lit(1)).alias("_copies"))
+    times = F.coalesce("_copies", F.lit(1))
+    return sums.join(copies, F.col("patient_id") == F.col("_patient_key"), "left").select(
+        "patient_id", "payer_type", *[(F.col(c) * times).alias(c) for c in ("encounters", "total_cost", "payer_coverage", "patient_resp")])
+
+
 def latest_start_seconds(encounters: DataFrame) -> Column:
     """Epoch seconds of the latest parseable START, as a scalar subquery."""
     return encounters.agg(

@@ -5,8 +5,6 @@ persistence of the high-cost tenth, rollups and per-payer-type slices.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -76,10 +74,10 @@ def spend_by_year_and_class(enc: DataFrame) -> DataFrame:
         _exact_sum("patient_resp").alias("patient_responsibility"))
 
 
-def cost_by_payer_type(enc: DataFrame) -> DataFrame:
-    """Cost, coverage and distinct patients per payer type."""
-    g = enc.groupBy("payer_type").agg(
-        F.count(F.lit(1)).alias("encounters"),
+def cost_by_payer_type(totals: DataFrame) -> DataFrame:
+    """Cost, coverage and distinct patients per payer type, from totals by patient."""
+    g = totals.groupBy("payer_type").agg(
+        F.sum("encounters").alias("encounters"),
         F.countDistinct("patient_id").alias("patients"),
         _exact_sum("total_cost").alias("total_cost"),
         _exact_sum("payer_coverage").alias("payer_covered"),
@@ -112,12 +110,11 @@ def spend_rollup_class_payer_type(enc: DataFrame) -> DataFrame:
                     "encounters", "total_cost", "payer_covered")
 
 
-def uninsured_patient_burden(enc: DataFrame) -> DataFrame:
-    """Per patient, cost and patient responsibility of uninsured encounters."""
-    return enc.where(F.col("payer_type") == F.lit("Uninsured")).groupBy("patient_id").agg(
-        F.count(F.lit(1)).alias("encounters"),
-        _exact_sum("total_cost").alias("total_cost"),
-        _exact_sum("patient_resp").alias("patient_responsibility"))
+def uninsured_patient_burden(totals: DataFrame) -> DataFrame:
+    """Per patient, cost and patient responsibility of uninsured encounters, from totals by patient."""
+    return totals.where(F.col("payer_type") == F.lit("Uninsured")).select(
+        "patient_id", "encounters", F.col("total_cost").cast(SUM_MONEY).alias("total_cost"),
+        F.col("patient_resp").cast(SUM_MONEY).alias("patient_responsibility"))
 
 
 def condition_cost_by_payer_type(conditions: DataFrame, enc: DataFrame) -> DataFrame:
@@ -217,7 +214,3 @@ def spend_by_encounter_reason(encounters: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("encounters"),
         F.countDistinct("PATIENT").alias("patients"),
         F.coalesce(F.sum(parse_money(F.col("TOTAL_CLAIM_COST"))), _zero()).cast(SUM_MONEY).alias("total_cost"))
-
-
-def union_all(parts: list[DataFrame]) -> DataFrame:
-    return reduce(DataFrame.unionByName, parts)
