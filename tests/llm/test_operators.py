@@ -186,6 +186,40 @@ def test_contamination_finds_exact_and_near_items(spark, docs, plain):
     assert {(1000, 1)} <= found <= {(1000, 1), (1001, 1)}
 
 
+def _best_similarity(text: list[str], item: list[str], k: int = 5) -> float:
+    """Highest weighted Jaccard similarity of the item's shingles and those of any window of as many words."""
+    def runs(words):
+        return Counter(tuple(words[i:i + k]) for i in range(len(words) - k + 1))
+
+    own = runs(item)
+    if not own & runs(text):
+        return 0.0
+    windows = (runs(text[i:i + len(item)]) for i in range(len(text) - k + 1))
+    return max(((own & window).total() / (own | window).total() for window in windows if own & window), default=0.0)
+
+
+def test_contamination_finds_every_similar_window(spark):
+    """Copies with words cut off, replaced, inserted, deleted or moved, all made up."""
+    rng = random.Random(3)
+    vocabulary = ["".join(rng.choices("abcdefgh", k=5)) for _ in range(3000)]
+    items = [rng.sample(vocabulary, n) for n in (5, 6, 9, 14, 23, 37, 50, 50, 64, 120)] + [rng.choices(vocabulary[:2], k=30), ["same"] * 12]
+    items.append([*items[6][:25], *rng.sample(vocabulary, 25)])
+    texts = []
+    for item in items:
+        n = len(item)
+        for changed in sorted({0, 1, 2, n // 12, n // 10, n // 9, n // 8}):
+            for _ in range(3):
+                at = rng.randrange(n)
+                copies = [item[:n - changed] + rng.sample(vocabulary, changed), item[changed:], item[:n - changed],
+                          item[:at] + rng.sample(vocabulary, changed) + item[at:], item[:at] + item[at + changed:], item[at:] + item[:at]]
+                texts += [rng.sample(vocabulary, rng.choice([0, 3, 70])) + copy + rng.sample(vocabulary, rng.choice([0, 2, 90])) for copy in copies]
+    want = {(i, j): round(best, 9) for i, text in enumerate(texts) for j, item in enumerate(items) if (best := _best_similarity(text, item)) >= 0.8}
+    found = decontamination.find_contamination(spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string"),
+                                               spark.createDataFrame([(j, " ".join(t)) for j, t in enumerate(items)], "item_id long, text string")).collect()
+    assert {(r.doc_id, r.item_id): round(r.similarity, 9) for r in found} == want
+    assert len(want) > 500
+
+
 def _labelled(spark):
     """Made-up labelled texts: good prose and symbol soup; some name people by an invented insult."""
     rng = random.Random(5)
