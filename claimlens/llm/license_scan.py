@@ -4,8 +4,8 @@ Every run of two words of a text is joined with the places of the same run in
 the templates.  Runs of a copied passage all have the same offset between text
 and template: they vote for one diagonal.  A phrase must be whole on its
 diagonal.  For longer notices, neighbouring diagonals are merged, so a few
-words may be missing or added, and the span is kept if enough of the template
-is in it.
+words may be missing or added, and the span is kept if enough different places
+of the template are in it.
 """
 
 from __future__ import annotations
@@ -81,13 +81,15 @@ def license_spans(docs: DataFrame, phrases: tuple = PHRASES, notices: tuple = NO
     votes = runs.join(F.broadcast(_templates(docs, phrases, notices)), "gram", "left").where("template is not null or n_words is not null")
     diagonals = votes.groupBy("row", "template", (F.col("at") - F.col("place")).alias("diagonal")).agg(
         F.max("doc_id").alias("doc_id"), F.max("n_words").alias("n_words"), F.max("label").alias("label"), F.max("phrase").alias("phrase"),
-        F.max("runs").alias("runs"), F.count(F.lit(1)).alias("found"), F.min("at").alias("start"))
+        F.max("runs").alias("runs"), F.collect_set("place").alias("places"), F.min("at").alias("start"))
     near = Window.partitionBy("row", "template").orderBy("diagonal")
     apart = F.when(F.col("phrase") | (F.col("diagonal") - F.lag("diagonal").over(near) > SHIFT), 1).otherwise(0)
-    merged = diagonals.withColumn("_new", apart).withColumn("passage", F.sum("_new").over(near)).groupBy("row", "template", "passage").agg(
+    # A run that occurs twice in the text is still one place of the template.
+    passages = diagonals.withColumn("_new", apart).withColumn("passage", F.sum("_new").over(near)).select("*", F.explode_outer("places").alias("place"))
+    merged = passages.groupBy("row", "template", "passage").agg(
         F.max("doc_id").alias("doc_id"), F.max("n_words").alias("n_words"), F.max("label").alias("label"), F.max("phrase").alias("phrase"),
         F.max("runs").alias("runs"),
-        F.min("start").alias("start"), F.least(F.sum("found") / F.max("runs"), F.lit(1.0)).alias("share"))
+        F.min("start").alias("start"), (F.size(F.collect_set("place")) / F.max("runs")).alias("share"))
     return merged.where(F.col("label").isNull() | (F.col("share") >= F.when(F.col("phrase") | (F.col("runs") < SHORT_RUNS), 1.0).otherwise(LEAST_SHARE))).drop("template", "passage", "runs")
 
 

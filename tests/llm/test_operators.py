@@ -175,6 +175,13 @@ def test_licences_are_found_word_for_word(docs):
     assert len(got) == docs.select("doc_id").distinct().count()
 
 
+def test_notices_need_all_their_words(spark):
+    texts = ["CC BY, CC BY-SA", "cc by cc by", "CC BY-NC and CC BY", "GNU General Public License, General Public License", "Licensed under the Apache License, Version 2.0"]
+    got = license_scan.scan_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).orderBy("doc_id").collect()
+    assert [r.labels for r in got] == ["cc-by,cc-by-sa", "cc-by", "cc-by,cc-by-nc", "gpl", "apache,apache-2.0"]
+    assert [r.n_base for r in got] == [2, 2, 2, 1, 1]
+
+
 def test_contamination_finds_exact_and_near_items(spark, docs, plain):
     text = dict((i, t) for i, t, _ in plain)
     item, near = text[40].split()[:60] or [], text[33].split()
