@@ -123,8 +123,8 @@ def _members(k: int) -> Callable:
         for batch in batches:
             for rows in chunks(batch):
                 sets = [(len(own), set_key(own)) for own in shingle_sets(rows.column("text"), k)]
-                yield pa.record_batch([rows.column("doc_id"), pa.array([n for n, _ in sets], pa.int64()), pa.array([key for _, key in sets], pa.int64())],
-                                      names=["doc_id", "n_shingles", "node"])
+                yield pa.record_batch([rows.column("doc_id"), rows.column("row"), pa.array([n for n, _ in sets], pa.int64()), pa.array([key for _, key in sets], pa.int64())],
+                                      names=["doc_id", "row", "n_shingles", "node"])
 
     return run
 
@@ -252,16 +252,16 @@ def similar_groups(docs: DataFrame, k: int = SHINGLE_WORDS, percent: int = SIMIL
 
     Result: doc_id, n_shingles, component_id (smallest doc_id of the component).
     """
-    docs = docs.select("doc_id", "text")
+    docs = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("row"))   # ids may be null or stand for several texts
     kind = docs.schema["doc_id"].dataType.simpleString()
-    members = stored(docs.mapInArrow(_members(k), f"doc_id {kind}, n_shingles long, node long"), "shingle-sets")
+    members = stored(docs.mapInArrow(_members(k), f"doc_id {kind}, row long, n_shingles long, node long"), "shingle-sets")
     blocks = docs.select("text").mapInArrow(_blocks(k, percent), "block long, node long")
     shared = blocks.repartition("block").sortWithinPartitions("block", "node").mapInArrow(_leads, "u long, v long")
 
     pairs = stored(shared.distinct(), "pairs")
     wanted = pairs.select(F.col("u").alias("node")).union(pairs.select("v")).distinct()
-    chosen = members.join(wanted, "node").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
-    texts = docs.join(broadcast_if_small(stored(chosen, "compared-documents"), BROADCAST_ROWS), "doc_id")
+    chosen = members.join(wanted, "node").groupBy("node").agg(F.min("row").alias("row"))
+    texts = docs.join(broadcast_if_small(stored(chosen, "compared-documents"), BROADCAST_ROWS), "row")
     sets = stored(texts.select("node", "text").mapInArrow(_sets(k), "node long, shingles binary").dropDuplicates(["node"]), "compared-sets")
 
     first = _compared(pairs, sets, percent)

@@ -79,6 +79,22 @@ def test_similar_groups_equal_all_pairs(docs, plain, k, percent):
     assert _rows(got, "doc_id", "n_shingles", "component_id") == _components(plain, k, percent)
 
 
+def test_similar_groups_with_null_and_reused_ids(spark):
+    rng = random.Random(11)
+    vocabulary = ["".join(rng.choices("abcdefgh", k=5)) for _ in range(3000)]
+    rows, want = [], []
+    for i in range(8):
+        words = rng.sample(vocabulary, 40)
+        # The two changed copies are similar to the text between them, but not to each other.
+        begins, ends = [*rng.sample(vocabulary, 3), *words[3:]], [*words[:-3], *rng.sample(vocabulary, 3)]
+        between = None if i < 4 else 5
+        rows += [(10 * i + 10, " ".join(begins)), (between, " ".join(words)), (10 * i + 11, " ".join(ends))]
+        least = between or 10 * i + 10
+        want += [(10 * i + 10, least), (between, least), (10 * i + 11, least)]
+    got = shingle_join.similar_groups(spark.createDataFrame(rows, "doc_id long, text string"), 5, 80)
+    assert Counter((r.doc_id, r.component_id) for r in got.collect()) == Counter(want)
+
+
 @pytest.mark.parametrize("percent", [80, 85, 95])
 def test_sets_at_the_threshold_share_a_block(percent):
     rng = np.random.default_rng(3)
