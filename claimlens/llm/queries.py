@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimlens.llm import decontamination, hilbert_shards, license_scan, passage_dedup, quality_classifier, quality_rules, shingle_join, source_mix, token_files, toxicity
+from claimlens.llm import (decontamination, hilbert_shards, lexical_search, license_scan, passage_dedup, personal_data, quality_classifier, quality_rules,
+                           shingle_join, source_mix, token_files, toxicity, whitening)
 from claimlens.llm.tables import read_table
 
 SHARDS = 16
@@ -76,3 +77,33 @@ def scored_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Benchmark items in documents: one row for each document and item."""
     return decontamination.find_contamination(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every usable embedding along the eight leading components of all, and how white the result is."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    model = whitening.fit_whitening(vectors)
+    white = whitening.whiten(vectors, model)
+    explained = F.array(*[F.lit(float(v / model.trace)) for v in model.values]).cast("array<double>")
+    return (white.select("vec_id", "deviation", F.posexplode("whitened").alias("at", "whitened"))
+            .select("vec_id", (F.col("at") + 1).alias("component"), F.lit(model.n).cast("long").alias("n"), F.expr("try_cast(deviation as long)").alias("deviation"),
+                    "whitened", F.get(explained, F.col("at")).alias("explained"), F.lit(whitening.identity_error(white)).alias("identity_error")))
+
+
+def documents_for_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that share most with each benchmark item."""
+    return lexical_search.rank_documents(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where every document has personal data: counts and digest of strict forms, and all spans."""
+    found = personal_data.find_personal_data(read_table(spark, data_dir, "documents"))
+    strict = F.filter("spans", lambda s: s["strict"])
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def times(kind: str) -> Column:
+        return F.size(F.filter(strict, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    return found.select("doc_id", *map(times, personal_data.KINDS), F.sha2(listed(strict), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
