@@ -14,10 +14,12 @@ sequence).
 
 from __future__ import annotations
 
+import itertools
 import os
 import uuid
 import zlib
 from collections.abc import Callable, Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -32,8 +34,10 @@ from claimlens.session import run_folder
 
 SEQUENCE_LENGTH = 2048
 SEQUENCES_PER_BATCH = 64
-# Pieces of text whose ids a worker remembers; the memory is emptied beyond that.
-REMEMBERED_PIECES = 400_000
+# Pieces of text whose ids a worker remembers, in some 100 MB; beyond that it forgets half of them.
+REMEMBERED_PIECES = 2_000_000
+
+_LETTER = np.isin(np.arange(256), [*range(0x41, 0x5B), *range(0x61, 0x7B)])
 
 _FILES = "file string, partition int, n_docs long, n_ids long"
 _DOCUMENTS = "file string, doc_id long, at long, n_tokens long, ids_crc32 long"
@@ -43,8 +47,9 @@ class PieceEncoder:
     """Encodes texts piece by piece with a tokenizer of the ``tokenizers`` library.
 
     A byte-level tokenizer never joins a letter, digit or sign with the space
-    after it.  So texts are cut before such spaces, each distinct piece of a
-    batch is encoded once, and the ids are put together again.
+    after it, nor a letter with a sign after it.  So texts are cut there, each
+    distinct piece is encoded once, and the ids are put together again.  The ids
+    of pieces are remembered; when there are too many, those not seen for longest go.
     """
 
     def __init__(self, tokenizer_file: str):
@@ -52,39 +57,75 @@ class PieceEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
-        self.tokenizer.encode_special_tokens = True
-        self.known: dict[bytes, bytes] = {}
+        self.signs = np.zeros(256, bool)
+        self.signs[list(b",.;:!?)")] = True
+        special = "".join(token.content for token in self.tokenizer.get_added_tokens_decoder().values())
+        self.signs[list(special.encode())] = False   # a special token is never cut
+        self.cuts_spaces = " " not in special
+        # Known pieces by hash: where their ids start in ``ids``, how many, and the chunk of text that had them last.
+        self.keys, self.first, self.sizes, self.seen = np.zeros(0, np.uint64), *(np.zeros(0, np.int64) for _ in range(3))
+        self.ids, self.turn = np.zeros(0, np.uint32), 0
+
+    def _cut(self, data: np.ndarray, at: np.ndarray) -> np.ndarray:
+        """Where pieces start."""
+        before = np.concatenate([[0x20], data[:-1]])
+        two_before = np.concatenate([[0x20, 0x20], data[:-2]])[:len(data)]
+        latin = (before >= 0x80) & (two_before == 0xC3)   # second byte of a Latin letter, or of one of two signs
+        letter = _LETTER[before] | (latin & (before != 0x97) & (before != 0xB7))
+        cut = self.signs[data] & letter
+        if self.cuts_spaces:
+            cut |= (data == 0x20) & (((before > 0x20) & (before < 0x7F)) | latin)
+        cut[at[:-1][np.diff(at) > 0]] = True
+        return np.flatnonzero(cut)
+
+    def _learn(self, hashes: np.ndarray, pieces: list[str], place: np.ndarray) -> None:
+        """Encode new pieces; ``place`` is where their hashes belong among the keys."""
+        codes = [code.ids for code in self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
+        sizes = np.fromiter(map(len, codes), np.int64, len(codes))
+        first = len(self.ids) + np.cumsum(sizes) - sizes
+        self.ids = np.concatenate([self.ids, np.fromiter(itertools.chain.from_iterable(codes), np.uint32, sizes.sum())])
+        self.keys, self.first, self.sizes, self.seen = (np.insert(old, place, new) for old, new in (
+            (self.keys, hashes), (self.first, first), (self.sizes, sizes), (self.seen, np.full(len(codes), self.turn))))
+
+    def _forget(self) -> None:
+        kept = self.seen > np.median(self.seen)
+        first, sizes = self.first[kept], self.sizes[kept]
+        ends = np.cumsum(sizes)
+        self.ids = self.ids[np.arange(sizes.sum()) + np.repeat(first - (ends - sizes), sizes)]
+        self.keys, self.first, self.sizes, self.seen = self.keys[kept], ends - sizes, sizes, self.seen[kept]
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """(ids of all texts one after another, where each text starts and the end)."""
         data, at = text_bytes(texts)
         if len(data) == 0:
             return np.zeros(0, np.uint32), np.zeros(len(texts) + 1, np.int64)
-        before = np.concatenate([[0x20], data[:-1]])
-        two_before = np.concatenate([[0x20, 0x20], data[:-2]])[:len(data)]
-        # After a visible ASCII character or a Latin letter of two bytes.
-        cut = (data == 0x20) & (((before > 0x20) & (before < 0x7F)) | ((before >= 0x80) & (two_before == 0xC3)))
-        cut[at[:-1][np.diff(at) > 0]] = True
-        start = np.flatnonzero(cut)
+        if len(self.keys) > REMEMBERED_PIECES:
+            self._forget()
+        self.turn += 1
+        start = self._cut(data, at)
         end = np.append(start[1:], len(data))
-        hashes = span_hashes(data, start, end, byte_sums(data))
-        _, sample, which = np.unique(hashes, return_index=True, return_inverse=True)
-        raw = data.tobytes()
-        pieces = [raw[s:e] for s, e in zip(start[sample].tolist(), end[sample].tolist(), strict=True)]
-        if len(self.known) > REMEMBERED_PIECES:
-            self.known.clear()
-        new = [p for p in pieces if p not in self.known]
-        for p, code in zip(new, self.tokenizer.encode_batch_fast([p.decode() for p in new], add_special_tokens=False), strict=True):
-            self.known[p] = np.array(code.ids, np.uint32).tobytes()
-        codes = [self.known[p] for p in pieces]
-        sizes = np.fromiter(map(len, codes), np.int64, len(codes)) // 4
-        flat, first = np.frombuffer(b"".join(codes), np.uint32), np.concatenate([[0], np.cumsum(sizes)])
-        counts = sizes[which]
+        hashes, sample, which = np.unique(span_hashes(data, start, end, byte_sums(data)), return_index=True, return_inverse=True)
+        place = np.searchsorted(self.keys, hashes)
+        new = np.append(self.keys, np.uint64(0))[place] != hashes
+        new |= place == len(self.keys)
+        if new.any():
+            raw = data.tobytes()
+            pieces = [raw[s:e].decode() for s, e in zip(start[sample[new]].tolist(), end[sample[new]].tolist(), strict=True)]
+            self._learn(hashes[new], pieces, place[new])
+            place = np.searchsorted(self.keys, hashes)
+        self.seen[place] = self.turn
+        counts = self.sizes[place][which]
         ends = np.cumsum(counts)
-        ids = flat[np.arange(ends[-1]) + np.repeat(first[which] - (ends - counts), counts)]
+        ids = self.ids[np.arange(ends[-1]) + np.repeat(self.first[place][which] - (ends - counts), counts)]
         return ids, np.concatenate([[0], ends])[np.searchsorted(start, at)]
 
 
+@cache
+def shared_encoder(tokenizer_file: str) -> PieceEncoder:
+    """One encoder for all tasks that a Python worker runs, so that later ones find most pieces known."""
+    return PieceEncoder(tokenizer_file)
+
+
 def _schema(width: pa.DataType, length: int) -> pa.Schema:
     return pa.schema([("input_ids", pa.list_(width, length)), ("real", pa.list_(pa.bool_(), length)),
                       ("last", pa.list_(pa.bool_(), length)), ("doc_ids", pa.list_(pa.int64()))])
@@ -141,7 +182,7 @@ def _writer(folder: str, tokenizer_file: str, end_id: int, length: int) -> Calla
         for batch in batches:
             for rows in chunks(batch):
                 if packer is None:
-                    encoder = PieceEncoder(tokenizer_file)
+                    encoder = shared_encoder(tokenizer_file)
                     width = pa.uint16() if max(encoder.tokenizer.get_vocab_size(), end_id + 1) <= 1 << 16 else pa.uint32()
                     store.create_dir(os.path.dirname(place), recursive=True)
                     sink = store.open_output_stream(place)
@@ -165,8 +206,9 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, end_id: int, folder:
                       length: int = SEQUENCE_LENGTH) -> DataFrame:
     """Write the documents' token ids and return one row for each file, in order.
 
-    A null or empty text gives only ``end_id``.  Repeated rows are written as
-    often as they occur; rows of one ``doc_id`` stand side by side, those with
+    Ids are those of a plain ``encode`` call without added special tokens; a special
+    token written in a text keeps its own id.  A null or empty text gives only ``end_id``.  Repeated rows are written as
+    often as they occur; rows of one ``doc_id`` follow each other, those with
     a null ``doc_id`` first.  Other columns are ignored.  An empty table gives
     no files.  ``folder`` must be reachable from every executor and defaults to
     a new one below the session's checkpoint folder.
@@ -174,7 +216,8 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, end_id: int, folder:
     Result: file, partition, n_docs, n_ids, ids_before (ids in earlier files).
     """
     folder = folder or run_folder(docs.sparkSession, "token-files")
-    ordered = docs.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
+    order = ["doc_id", F.xxhash64("text")]   # rows that share an id may lie in several files
+    ordered = docs.select("doc_id", "text").repartitionByRange(*order).sortWithinPartitions(*order)
     files = stored(ordered.mapInArrow(_writer(folder, tokenizer_file, end_id, length), _FILES), "token-file-list")
     before = Window.orderBy("partition").rowsBetween(Window.unboundedPreceding, -1)   # one row for each file
     return files.withColumn("ids_before", F.coalesce(F.sum("n_ids").over(before), F.lit(0)))

@@ -10,6 +10,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -172,7 +173,6 @@ def test_token_files_round_trip(docs, plain):
     from tokenizers import Tokenizer
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
     files = token_files.write_token_files(docs, path, 2, length=64)
     want, start = [], 0
     for doc_id, text, _ in plain:
@@ -184,6 +184,18 @@ def test_token_files_round_trip(docs, plain):
     assert len(ids) == len(real) == 64
 
 
+def test_pieces_encode_like_whole_texts(monkeypatch):
+    from tokenizers import Tokenizer
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    plain, encoder, rng = Tokenizer.from_file(path), token_files.PieceEncoder(path), random.Random(2)
+    monkeypatch.setattr(token_files, "REMEMBERED_PIECES", 500)   # so that pieces are forgotten and learnt again
+    parts = ["a", "I'm", "don't", " ", "  ", "\n", ".", ",", "!!", "?)", "...", "é", "ß.", "×.", "÷,", "3.5", "x2,", "<|endoftext|>", "<|endo", "\u00a0", "漢字。", "😀", ":)", "'s", "\t", "W."]
+    for _ in range(60):
+        texts = ["".join(rng.choices(parts, k=rng.randint(0, 30))) for _ in range(50)]
+        ids, at = encoder.encode(pa.array(texts))
+        assert [ids[a:b].tolist() for a, b in zip(at[:-1], at[1:], strict=True)] == [plain.encode(t, add_special_tokens=False).ids for t in texts]
+
+
 def test_licences_are_found_word_for_word(docs):
     got = {r.doc_id: r for r in license_scan.scan_licenses(docs).collect()}
     found = [r for r in got.values() if r.n_base]
