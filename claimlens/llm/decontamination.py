@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimlens.llm.tables import stored
+from claimlens.llm.tables import row_key, stored
 from claimlens.operators.joins import broadcast_if_small
 
 SHINGLE_WORDS = 5
@@ -24,8 +24,8 @@ ITEM_ROWS = 50_000
 
 
 def _words(text: Column) -> Column:
-    """Lower-case words without signs; none for a null text."""
-    return F.filter(F.split(F.lower(F.coalesce(text, F.lit(""))), r"[\s\p{Punct}]+"), lambda w: w != "")
+    """Lower-case words without signs or spaces of any kind; none for a null text."""
+    return F.filter(F.split(F.lower(F.coalesce(text, F.lit(""))), r"[\p{Z}\p{P}\p{S}\p{C}]+"), lambda w: w != "")
 
 
 def _shingles(words: Column, k: int) -> Column:
@@ -74,14 +74,15 @@ def _similarity(window: Column) -> Column:
 def find_contamination(docs: DataFrame, benchmark: DataFrame, k: int = SHINGLE_WORDS, similar: float = SIMILAR) -> DataFrame:
     """Benchmark items that occur in documents, word for word or nearly so.
 
-    Letter case and punctuation don't matter.  ``similar`` is the least
+    Letter case, signs and kinds of space don't matter.  ``similar`` is the least
     similarity of the ``k``-word shingles of an item and a window of as many
     words, or fewer where the document ends.  Items of fewer than ``k`` words
     are too short to tell and never match, and neither do null and empty texts.
-    Repeated rows give one result; other columns are ignored.
+    Repeated rows give one result, different texts under one id (or none) one each.
+    Other columns are ignored.
 
     Result: doc_id, item_id, first_word (where the best window starts, from 0),
-    similarity.  Clean documents have no row.
+    similarity, row (the document's ``row_key``).  Clean documents have no row.
     """
     shingled = (benchmark.select("item_id", _words(F.col("text")).alias("words")).where(F.size("words") >= k).distinct()
                 .select("item_id", F.xxhash64("item_id", "words").alias("item"), _shingles(F.col("words"), k).alias("item_shingles")))
@@ -89,7 +90,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, k: int = SHINGLE_W
                    .withColumn("repeated", F.filter(F.array_distinct("item_shingles"), lambda x: _times(F.col("item_shingles"), x) > 1)), "benchmark-items")
     seeds = stored(_rare_shingles(items), "benchmark-seeds")
 
-    texts = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("row"))
+    texts = docs.select("doc_id", "text", row_key().alias("row"))
     worded = texts.select("row", _words(F.col("text")).alias("words")).where(F.size("words") >= k)
     seen = worded.select("row", F.posexplode(_shingles(F.col("words"), k)).alias("at", "shingle"))
     # Hits are gathered by stretches as long as the item, so a copy is looked at once or twice.
@@ -103,13 +104,13 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, k: int = SHINGLE_W
     # All windows with a hit in the stretch begin up to one length before its end and end up to one length after it.
     first = F.greatest((F.col("stretch") - 1) * F.col("length") + 1, F.lit(0))
     part = F.slice("words", F.col("first") + 1, (F.col("stretch") + 2) * F.col("length") - 1 - F.col("first") + (k - 1))
-    around = (texts.join(laid, "row").select("doc_id", _words(F.col("text")).alias("words"), F.explode("hits").alias("hit"))
-              .select("doc_id", "words", "hit.item", "hit.stretch", "hit.in_line", "hit.length").withColumn("first", first)
-              .select("doc_id", "item", "stretch", "in_line", "first", F.get(F.transform(F.array(part), lambda words: _shingles(words, k)), F.lit(0)).alias("shingles")))
+    around = (texts.join(laid, "row").select("doc_id", "row", _words(F.col("text")).alias("words"), F.explode("hits").alias("hit"))
+              .select("doc_id", "row", "words", "hit.item", "hit.stretch", "hit.in_line", "hit.length").withColumn("first", first)
+              .select("doc_id", "row", "item", "stretch", "in_line", "first", F.get(F.transform(F.array(part), lambda words: _shingles(words, k)), F.lit(0)).alias("shingles")))
     around = stored(around, "benchmark-stretches")
 
     windows = around.join(broadcast_if_small(items, ITEM_ROWS), "item").select("*", F.explode(_starts()).alias("start"))
-    pairs = windows.select("doc_id", "item_id", "start", _similarity(F.slice("shingles", F.col("start") - F.col("first") + 1, F.col("length"))).alias("similarity"))
+    pairs = windows.select("doc_id", "row", "item_id", "start", _similarity(F.slice("shingles", F.col("start") - F.col("first") + 1, F.col("length"))).alias("similarity"))
     best = F.struct("similarity", -F.col("start"))
-    return (pairs.where(F.col("similarity") >= similar).groupBy("doc_id", "item_id").agg(F.max(best).alias("best"))
-            .select("doc_id", "item_id", (-F.col("best")["col2"]).alias("first_word"), F.col("best.similarity").alias("similarity")))
+    return (pairs.where(F.col("similarity") >= similar).groupBy("row", "doc_id", "item_id").agg(F.max(best).alias("best"))
+            .select("doc_id", "item_id", (-F.col("best")["col2"]).alias("first_word"), F.col("best.similarity").alias("similarity"), "row"))

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from claimlens.llm.tables import stored
 
 
-def running_totals(df: DataFrame, order: list[Column], value: str) -> DataFrame:
-    """``df`` with ``row`` (from 0) and ``before`` (sum of ``value`` over earlier rows) in the given order.
+def running_totals(df: DataFrame, order: list[Column], value: str, place: str = "row") -> DataFrame:
+    """``df`` with its ``place`` (a column of that name, from 0) and ``before`` (sum of ``value`` over earlier rows) in the given order.
 
     The rows are range-partitioned and written once; only one row for each
     partition (its count and sum) is gathered.  Rows that tie in all of
@@ -23,8 +23,8 @@ def running_totals(df: DataFrame, order: list[Column], value: str) -> DataFrame:
     previous = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)   # one row for each partition
     offsets = totals.select("_part", F.coalesce(F.sum("_rows").over(previous), F.lit(0)).alias("_row0"),
                             F.coalesce(F.sum("_sum").over(previous), F.lit(0)).alias("_sum0"))
-    return (parts.withColumn("row", F.row_number().over(inside) - 1)
+    return (parts.withColumn(place, F.row_number().over(inside) - 1)
             .withColumn("before", F.coalesce(F.sum(value).over(earlier), F.lit(0)))
             .join(F.broadcast(offsets), "_part")
-            .withColumn("row", F.col("row") + F.col("_row0")).withColumn("before", F.col("before") + F.col("_sum0"))
+            .withColumn(place, F.col(place) + F.col("_row0")).withColumn("before", F.col("before") + F.col("_sum0"))
             .drop("_part", "_row0", "_sum0"))

@@ -8,6 +8,10 @@ block, and only documents that share a block are compared (pigeonhole
 principle).  As the sketch is long and sparse, a block is carried as the XOR of
 the 64-bit addresses of its set bits.
 
+A second, short sketch of the whole set rules out most pairs that share a block
+by chance: if it differs in more bits than similar sets may differ in shingles,
+the sets themselves are never fetched.
+
 Comparing every two documents of a block would take too long for large groups
 of near copies.  So each group is first compared with one of its members, which
 mostly links all of it.  Where different components meet in a group, its sets
@@ -26,7 +30,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimlens.llm.components import connected_components
-from claimlens.llm.tables import stored
+from claimlens.llm.tables import row_key, stored
 from claimlens.llm.words import chunks, find_words, mix, shingles, word_hashes
 from claimlens.operators.joins import broadcast_if_small
 
@@ -118,13 +122,31 @@ def block_keys(own: np.ndarray, percent: int) -> np.ndarray:
     return np.concatenate(keys) if keys else np.zeros(0, np.uint64)
 
 
+def short_sketch(own: np.ndarray) -> bytes:
+    """Parity of the shingles at each of some bits: a power of two, at least as many as shingles."""
+    width = max(64, 1 << max(len(own) - 1, 1).bit_length())
+    return np.packbits(np.bincount((own & np.uint64(width - 1)).astype(np.int64), minlength=width) % 2 == 1).tobytes()
+
+
+def _folded(sketch: np.ndarray, size: int) -> np.ndarray:
+    """The sketch of the same set with fewer bits."""
+    while len(sketch) > size:
+        sketch = sketch[:len(sketch) // 2] ^ sketch[len(sketch) // 2:]
+    return sketch
+
+
+def _may_differ(sizes: np.ndarray, percent: int) -> np.ndarray:
+    """How many shingles two similar sets may differ in, given the sum of their sizes."""
+    return sizes * (100 - percent) // (100 + percent)
+
+
 def _members(k: int) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows in chunks(batch):
-                sets = [(len(own), set_key(own)) for own in shingle_sets(rows.column("text"), k)]
-                yield pa.record_batch([rows.column("doc_id"), rows.column("row"), pa.array([n for n, _ in sets], pa.int64()), pa.array([key for _, key in sets], pa.int64())],
-                                      names=["doc_id", "row", "n_shingles", "node"])
+                size, node, sketch = zip(*((len(own), set_key(own), short_sketch(own)) for own in shingle_sets(rows.column("text"), k)), strict=True)
+                yield pa.record_batch([rows.column("doc_id"), rows.column("row"), pa.array(size, pa.int64()), pa.array(node, pa.int64()), pa.array(sketch, pa.binary())],
+                                      names=["doc_id", "row", "n_shingles", "node", "sketch"])
 
     return run
 
@@ -175,16 +197,59 @@ def _compare(percent: int) -> Callable:
                 both = np.sort(np.concatenate([np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64)]))
                 same = int((both[1:] == both[:-1]).sum())
                 linked.append(100 * same >= percent * (len(both) - same))
-            yield pa.record_batch([batch.column("u"), batch.column("v"), pa.array(linked, pa.bool_())], names=["u", "v", "linked"])
+            yield batch.select(["u", "v"]).filter(pa.array(linked, pa.bool_()))
+
+    return run
+
+
+def _near(percent: int) -> Callable:
+    """Pairs that their short sketches don't rule out."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            differ = []
+            for x, y in zip(batch.column("a"), batch.column("b"), strict=True):
+                x, y = np.frombuffer(x.as_buffer(), np.uint8), np.frombuffer(y.as_buffer(), np.uint8)
+                size = min(len(x), len(y))
+                differ.append(int(np.bitwise_count(_folded(x, size) ^ _folded(y, size)).sum()))
+            keep = pa.array(np.array(differ, np.int64) <= _may_differ(batch.column("size").to_numpy(), percent))
+            yield batch.select(["u", "v"]).filter(keep)
 
     return run
 
 
-def _compared(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Whether each pair ``u``, ``v`` links."""
+def _near_pairs(pairs: DataFrame, heads: DataFrame, percent: int) -> DataFrame:
+    """The pairs ``u``, ``v`` whose sizes and short sketches allow a link."""
+    u, v = (heads.select(F.col("node").alias(n), F.col("n_shingles").alias(f"n_{n}"), F.col("sketch").alias(s)) for n, s in (("u", "a"), ("v", "b")))
+    both = pairs.join(v, "v").join(u, "u").where(F.least("n_u", "n_v") * 100 >= F.greatest("n_u", "n_v") * percent)
+    return stored(both.select("u", "v", (F.col("n_u") + F.col("n_v")).alias("size"), "a", "b").mapInArrow(_near(percent), "u long, v long"), "near-pairs")
+
+
+def _fetched(docs: DataFrame, heads: DataFrame, nodes: DataFrame, k: int) -> DataFrame:
+    """node and all shingles of the named nodes, each from one of its documents."""
+    chosen = stored(heads.join(nodes.distinct(), "node").select("node", "row"), "compared-documents")
+    texts = docs.join(broadcast_if_small(chosen, BROADCAST_ROWS), "row").select("node", "text")
+    return stored(texts.mapInArrow(_sets(k), "node long, shingles binary").dropDuplicates(["node"]), "compared-sets")
+
+
+def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs ``u``, ``v`` that link."""
     both = (pairs.join(sets.select(F.col("node").alias("v"), F.col("shingles").alias("b")), "v")
             .join(sets.select(F.col("node").alias("u"), F.col("shingles").alias("a")), "u").select("u", "v", "a", "b"))
-    return stored(both.mapInArrow(_compare(percent), "u long, v long, linked boolean"), "compared")
+    return stored(both.mapInArrow(_compare(percent), "u long, v long"), "links-to-first")
+
+
+def _near_others(percent: int) -> Callable:
+    """Sets of a tile that may link with one of another component, by their short sketches."""
+    def run(tile: pa.Table) -> pa.Table:
+        sketches = [np.frombuffer(x.as_buffer(), np.uint8) for x in tile.column("sketch")]
+        least = min(map(len, sketches))
+        bits = np.unpackbits(np.stack([_folded(x, least) for x in sketches]), axis=1).astype(np.float32)
+        ones, sizes, component = bits.sum(1), tile.column("n_shingles").to_numpy(), tile.column("component").to_numpy()
+        differ = ones[:, None] + ones - 2 * (bits @ bits.T)
+        near = (differ <= _may_differ(sizes[:, None] + sizes, percent)) & (component[:, None] != component)
+        return tile.select(["u", "i", "j", "v"]).filter(pa.array(near.any(1)))
+
+    return run
 
 
 def _forest(percent: int) -> Callable:
@@ -222,22 +287,23 @@ def _forest(percent: int) -> Callable:
     return run
 
 
-def _links_between(compared: DataFrame, component: DataFrame, members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Links among sets that were compared with the same one but are in different components.
+def _mixed_tiles(pairs: DataFrame, component: DataFrame, heads: DataFrame, percent: int) -> DataFrame:
+    """``u``, ``i``, ``j``, ``v``: sets to compare because their groups hold different components.
 
-    The sets of such a group are dealt into tiles of bounded size, so that every
-    two of them meet in one; a large group takes many tasks.
+    A group is all sets that share a block with its first set ``u``.  It is dealt
+    into tiles of bounded size, so that every two of its sets meet in one; a large
+    group takes many tasks.
     """
-    placed = compared.select("u", "v").join(component.withColumnRenamed("node", "v"), "v", "left").select("u", "v", F.coalesce("component", "v").alias("component"))
-    sizes = members.where("node is not null").groupBy(F.col("node").alias("v")).agg(F.first("n_shingles").alias("size"))
-    groups = (placed.join(sizes, "v").groupBy("u").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.sum("size").alias("size"), F.count(F.lit(1)).alias("sets"))
+    named = component.withColumnRenamed("node", "v")
+    placed = stored(pairs.join(named, "v", "left").join(heads.select(F.col("node").alias("v"), "n_shingles"), "v").select("u", "v", "n_shingles", F.coalesce("component", "v").alias("component")), "grouped-sets")
+    groups = (placed.groupBy("u").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.sum("n_shingles").alias("size"), F.count(F.lit(1)).alias("sets"))
               .where("low != high").select("u", F.ceil(F.greatest(F.col("size") / TILE_SHINGLES, F.col("sets") / TILE_SETS)).cast("int").alias("parts")))
     part = F.pmod(F.xxhash64("v"), F.col("parts")).cast("int")
-    dealt = (placed.join(groups, "u").select("u", "v", "parts", part.alias("own"))
-             .select("u", "v", "parts", "own", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("other"))
-             .where("parts = 1 or own != other").select("u", "v", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j")))
-    tiles = dealt.join(sets.withColumnRenamed("node", "v"), "v").groupBy("u", "i", "j")
-    return tiles.applyInArrow(_forest(percent), "u long, v long")
+    dealt = (placed.join(broadcast_if_small(stored(groups, "mixed-groups"), BROADCAST_ROWS), "u").select("u", "v", "component", "parts", part.alias("own"))
+             .select("*", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("other"))
+             .where("parts = 1 or own != other").select("u", "v", "component", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j")))
+    tiles = dealt.join(heads.select(F.col("node").alias("v"), "n_shingles", "sketch"), "v").groupBy("u", "i", "j")
+    return stored(tiles.applyInArrow(_near_others(percent), "u long, i int, j int, v long"), "mixed-tiles")
 
 
 def similar_groups(docs: DataFrame, k: int = SHINGLE_WORDS, percent: int = SIMILAR_PERCENT) -> DataFrame:
@@ -252,24 +318,35 @@ def similar_groups(docs: DataFrame, k: int = SHINGLE_WORDS, percent: int = SIMIL
 
     Result: doc_id, n_shingles, component_id (smallest doc_id of the component).
     """
-    docs = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("row"))   # ids may be null or stand for several texts
+    return grouped_rows(docs, k, percent).drop("row", "first_row")
+
+
+def grouped_rows(docs: DataFrame, k: int = SHINGLE_WORDS, percent: int = SIMILAR_PERCENT) -> DataFrame:
+    """Like ``similar_groups``, also with ``row`` (``row_key`` of the document) and ``first_row``.
+
+    ``first_row`` is the row key of one document of the component: that with the
+    smallest id, and null ids last.  A document without words is its own first row.
+    """
+    docs = docs.select("doc_id", "text", row_key().alias("row"))   # ids may be null or stand for several texts
     kind = docs.schema["doc_id"].dataType.simpleString()
-    members = stored(docs.mapInArrow(_members(k), f"doc_id {kind}, row long, n_shingles long, node long"), "shingle-sets")
+    members = stored(docs.mapInArrow(_members(k), f"doc_id {kind}, row long, n_shingles long, node long, sketch binary"), "shingle-sets")
+    heads = stored(members.where("node is not null").select("node", "row", "n_shingles", "sketch").dropDuplicates(["node"]), "different-sets")
     blocks = docs.select("text").mapInArrow(_blocks(k, percent), "block long, node long")
     shared = blocks.repartition("block").sortWithinPartitions("block", "node").mapInArrow(_leads, "u long, v long")
 
     pairs = stored(shared.distinct(), "pairs")
-    wanted = pairs.select(F.col("u").alias("node")).union(pairs.select("v")).distinct()
-    chosen = members.join(wanted, "node").groupBy("node").agg(F.min("row").alias("row"))
-    texts = docs.join(broadcast_if_small(stored(chosen, "compared-documents"), BROADCAST_ROWS), "row")
-    sets = stored(texts.select("node", "text").mapInArrow(_sets(k), "node long, shingles binary").dropDuplicates(["node"]), "compared-sets")
-
-    first = _compared(pairs, sets, percent)
-    links = first.where("linked").select("u", "v")
-    component = connected_components(links)
-    second = _links_between(first, component, members, sets, percent)
-    component = connected_components(component.select(F.col("node").alias("u"), F.col("component").alias("v")).union(second))
-
-    named = members.join(component, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    least = named.where("node is not null").groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    return named.join(least, "component", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+    near = _near_pairs(pairs, heads, percent)
+    links = _linked(near, _fetched(docs, heads, near.select(F.col("u").alias("node")).union(near.select("v")), k), percent)
+    component = stored(connected_components(links), "first-components")
+    tiles = _mixed_tiles(pairs, component, heads, percent)
+    sets = _fetched(docs, heads, tiles.select(F.col("v").alias("node")), k)
+    between = tiles.join(sets.withColumnRenamed("node", "v"), "v").groupBy("u", "i", "j").applyInArrow(_forest(percent), "u long, v long")
+    component = connected_components(component.select(F.col("node").alias("u"), F.col("component").alias("v")).union(between))
+
+    # A text without words is a component of its own, with a number that no set has.
+    alone = F.bitwise_not(F.shiftrightunsigned("row", 1))
+    named = members.drop("sketch").join(broadcast_if_small(stored(component, "components"), BROADCAST_ROWS), "node", "left").withColumn("component", F.coalesce("component", "node", alone))
+    named = stored(named, "named-documents")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row"))
+    least = stored(named.groupBy("component").agg(first.alias("_first")).select("component", "_first.doc_id", "_first.row").toDF("component", "component_id", "first_row"), "first-documents")
+    return named.join(least, "component").select("doc_id", "row", "n_shingles", F.when(F.col("node").isNull(), F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id"), "first_row")

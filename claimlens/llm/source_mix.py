@@ -35,10 +35,10 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def word_counts(docs: DataFrame) -> DataFrame:
-    """doc_id, source and size: the text's words (parted by ASCII white space; null: 0)."""
-    rows = docs.select("doc_id", "source", "text")
+    """doc_id, source, row (equal only for rows equal in all columns) and size: the text's words (parted by ASCII white space; null: 0)."""
+    rows = docs.select("doc_id", "source", F.xxhash64(*docs.columns).alias("row"), "text")
     kind = rows.schema
-    return rows.mapInArrow(_count, f"doc_id {kind['doc_id'].dataType.simpleString()}, source string, size long")
+    return rows.mapInArrow(_count, f"doc_id {kind['doc_id'].dataType.simpleString()}, source string, row long, size long")
 
 
 def source_targets(sized: DataFrame, weights: tuple[int, ...] = WEIGHTS, share: float = TOTAL_SHARE,
@@ -78,30 +78,31 @@ def planned_copies(docs: DataFrame, seed: int = 1, **rule) -> DataFrame:
     Null texts have size 0, null sources are one source, repeated rows count
     as documents of their own, and other columns are ignored.
 
-    Result: doc_id, source, size, source_size, target, copies.
+    Result: doc_id, source, row (see ``word_counts``), size, source_size, target, copies.
     """
     sized = word_counts(docs)
     order = [F.asc_nulls_last("source"), F.col("size"), F.xxhash64("doc_id", F.lit(seed)), F.col("doc_id")]
-    placed = running_totals(sized, order, "size")
+    placed = running_totals(sized, order, "size", "place")
     targets = stored(source_targets(placed, **rule), "source-targets")
     same = placed["source"].eqNullSafe(targets["source"])
     rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(F.lit(0.0))
     begin = (F.xxhash64("source", F.lit(seed)) % 1_000_003 + 1_000_003) % 1_000_003 / 1_000_003
     step = rate - F.floor(rate)
-    drawn = F.floor(begin + (F.col("row") + 1) * step) - F.floor(begin + F.col("row") * step)
+    drawn = F.floor(begin + (F.col("place") + 1) * step) - F.floor(begin + F.col("place") * step)
     return (placed.join(targets, same).drop(targets["source"])
-            .select("doc_id", "source", "size", "source_size", "target", (F.floor(rate) + drawn).cast("int").alias("copies")))
+            .select("doc_id", "source", "row", "size", "source_size", "target", (F.floor(rate) + drawn).cast("int").alias("copies")))
 
 
 def mix_sources(docs: DataFrame, seed: int = 1, **rule) -> DataFrame:
-    """The mixed corpus: each row of ``docs`` as often as planned, with all its columns.
+    """The mixed corpus: each row of ``docs`` exactly as often as planned, with all its columns.
 
-    Rows that share a ``doc_id`` and source take equal numbers of copies, together
-    at least as many as planned.
+    Rows that are equal in all columns stand for each other: together they are
+    taken as often as planned for all of them.  Null and reused ids make no difference.
     """
-    planned = planned_copies(docs, seed, **rule).groupBy("doc_id", "source").agg(F.sum("copies").alias("_copies"), F.count(F.lit(1)).alias("_rows"))
-    plan = stored(planned.withColumnsRenamed({"doc_id": "_id", "source": "_source"}), "planned-copies")
-    same = docs["doc_id"].eqNullSafe(plan["_id"]) & docs["source"].eqNullSafe(plan["_source"])
-    times = F.ceil(F.col("_copies") / F.col("_rows")).cast("int")
-    return (docs.join(broadcast_if_small(plan, BROADCAST_ROWS), same).where("_copies > 0")
-            .withColumn("_copy", F.explode(F.array_repeat(F.lit(0), times))).select(*docs.columns))
+    counts = planned_copies(docs, seed, **rule).groupBy("row").agg(F.sum("copies").cast("int").alias("copies"), F.count(F.lit(1)).alias("rows"))
+    plan = stored(counts.where("copies > 0 or rows > 1"), "planned-copies")
+    keyed = docs.select(F.struct(*docs.columns).alias("document"), F.xxhash64(*docs.columns).alias("row"))   # no column name can clash
+    single = keyed.join(broadcast_if_small(plan.where("rows = 1"), BROADCAST_ROWS), "row").select("document", "copies")
+    equal = keyed.join(broadcast_if_small(plan.where("rows > 1"), BROADCAST_ROWS), "row").dropDuplicates(["row"]).select("document", "copies")
+    copies = single.union(equal).select("document", F.explode(F.array_repeat(F.lit(0), F.col("copies"))).alias("copy"))
+    return copies.select("document.*")

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from claimlens.session import run_folder
 
@@ -23,3 +24,8 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = f"{run_folder(df.sparkSession, name)}"
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def row_key() -> Column:
+    """A number for each document row: equal only for equal ``doc_id`` and ``text``, also where ids are null or reused."""
+    return F.xxhash64("doc_id", "text")

@@ -166,7 +166,19 @@ def test_mix_meets_targets(docs, plain):
         assert own[0].target == pytest.approx(target[source])
         assert abs(sum(r["size"] * r.copies for r in own) - target[source]) <= largest
     assert sorted(map(tuple, rows), key=repr) == sorted(map(tuple, source_mix.planned_copies(docs.repartition(5)).collect()), key=repr)
-    assert source_mix.mix_sources(docs).columns == docs.columns
+
+
+def test_mix_emits_exactly_the_planned_copies(spark):
+    """Null and reused ids, equal rows, and columns named like those that the operator makes."""
+    rows = [(None, f"word {i} " * 5, "a", 1, 2) for i in range(900)] + [(7, f"text {i}", "b", 1, 2) for i in range(50)] + [(8, "the same", "b", 1, 2)] * 40 + [(9, None, None, 1, 2)]
+    mixed_in = spark.createDataFrame(rows, "doc_id long, text string, source string, copies int, row int").repartition(5)
+    planned, got = Counter(), Counter(map(tuple, source_mix.mix_sources(mixed_in, share=0.2).collect()))
+    for r in source_mix.planned_copies(mixed_in, share=0.2).collect():
+        planned[r.row] += r.copies
+    keys = {tuple(r)[:-1]: r.key for r in mixed_in.withColumn("key", F.xxhash64(*mixed_in.columns)).collect()}
+    assert {row: n for row, n in got.items()} == {row: planned[key] for row, key in keys.items() if planned[key]}
+    # Of 9,180 words a fifth are taken; source b stops at 360, which leaves 1,476 for the texts of ten words.
+    assert sum(n for row, n in got.items() if row[0] is None) in (147, 148)
 
 
 def test_token_files_round_trip(docs, plain):
@@ -221,6 +233,15 @@ def test_contamination_finds_exact_and_near_items(spark, docs, plain):
     assert {(1000, 1)} <= found <= {(1000, 1), (1001, 1)}
 
 
+def test_contamination_in_other_typography(spark):
+    """A made-up item copied with curly quotes, long dashes, an ellipsis and unusual spaces."""
+    item = 'the "brass heron" - a bird that nobody ever saw - isn\'t flying over the old harbour today, they say...'
+    copy = "He wrote: the \u201cbrass heron\u201d \u2014 a\u00a0bird that nobody\u2009ever saw\u2014isn\u2019t flying over the \u00abold harbour\u00bb today\u2026 they say."
+    docs = spark.createDataFrame([(None, copy), (None, "another text of no importance to anyone"), (4, copy), (4, "a second text under this id")], "doc_id long, text string")
+    found = decontamination.find_contamination(docs, spark.createDataFrame([(1, item)], "item_id long, text string")).collect()
+    assert sorted((r.doc_id or 0, r.item_id, r.similarity) for r in found) == [(0, 1, 1.0), (4, 1, 1.0)]
+
+
 def _best_similarity(text: list[str], item: list[str], k: int = 5) -> float:
     """Highest weighted Jaccard similarity of the item's shingles and those of any window of as many words."""
     def runs(words):
