@@ -9,12 +9,13 @@ return the columns of ``documents``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from claimlens.llm import decontamination, quality_classifier, queries, shingle_join, source_mix, token_files
-from claimlens.llm.tables import read_table, stored
+from claimlens.llm.tables import read_table, row_key, stored
 from claimlens.operators.joins import broadcast_if_small
 
-# Rows of one id that may be broadcast.
+# Rows of one number that may be broadcast.
 BROADCAST_ROWS = 2_000_000
 
 
@@ -24,22 +25,28 @@ def good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFra
     return scored.where("quality_score >= 0.5").select(docs.columns)
 
 
+def without_rows(docs: DataFrame, rows: DataFrame) -> DataFrame:
+    """``docs`` without those whose ``row_key`` is in ``rows``; ids may be null or stand for several texts."""
+    gone = broadcast_if_small(stored(rows.select(F.col("row").alias("_gone")).distinct(), "removed-rows"), BROADCAST_ROWS)
+    return docs.join(gone, row_key() == gone["_gone"], "left_anti")
+
+
 def one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near copies; repeated rows stay once."""
-    groups = stored(shingle_join.similar_groups(docs, k=5, percent=80), "near-copies")
-    copies = broadcast_if_small(groups.where("doc_id != component_id").select("doc_id").distinct(), BROADCAST_ROWS)
-    kept = docs.join(copies, "doc_id", "left_anti")
-    repeated = groups.groupBy("doc_id").count().where("count > 1 and doc_id is not null").select("doc_id")
-    if repeated.take(1):
-        once = kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
-        kept = kept.join(repeated, "doc_id", "left_anti").union(once)
-    return kept.select(docs.columns)
+    """One document of each group of near copies, that with the smallest id; repeated rows stay once.
+
+    Documents without words are no copies of each other.
+    """
+    groups = stored(shingle_join.grouped_rows(docs, k=5, percent=80), "near-copies")
+    repeated = stored(groups.groupBy("row").count().where("count > 1").select("row"), "repeated-rows")
+    kept = without_rows(docs, groups.where("row != first_row").select("row").union(repeated))
+    again = broadcast_if_small(repeated.join(groups.where("row = first_row").select("row").distinct(), "row"), BROADCAST_ROWS)
+    once = docs.join(again, row_key() == again["row"], "left_semi").dropDuplicates(["doc_id", "text"])
+    return kept.union(once)
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that contain no item of the benchmark."""
-    leaks = decontamination.find_contamination(docs, read_table(spark, data_dir, "benchmark")).select("doc_id").distinct()
-    return docs.join(broadcast_if_small(stored(leaks, "leaks"), BROADCAST_ROWS), "doc_id", "left_anti").select(docs.columns)
+    return without_rows(docs, decontamination.find_contamination(docs, read_table(spark, data_dir, "benchmark")))
 
 
 def mixed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
