@@ -858,3 +858,59 @@ def warehouse_report_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     from claimlens.plans import pipeline
     from claimlens.session import run_folder
     return pipeline.warehouse_report_tables(spark, data_dir, run_folder(spark, "warehouse_reports"))
+
+
+# Care over time and releases ---------------------------------------------------------
+
+def deidentified_encounter_release(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Encounter costs without patient identities.
+
+    Keys depend on the session setting ``spark.claimlens.release.secret``.  Without
+    it each run draws a new secret, and keys of different runs cannot be linked.
+    """
+    import secrets
+
+    from claimlens.plans import release
+    t = _tables(spark, data_dir)
+    secret = spark.conf.get("spark.claimlens.release.secret", None)
+    return release.deidentified_encounters(t.encounters, t.payers, t.patients, secret.encode() if secret else secrets.token_bytes(32))
+
+
+def patient_risk_adjusted_cost(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each patient's cost against the cost expected from age, sex and diagnoses."""
+    from claimlens.plans import modeling
+    t = _tables(spark, data_dir)
+    return modeling.patient_risk_adjusted_cost(t.patients, t.encounters, t.conditions)
+
+
+def care_management_worklist(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The costliest tenth of patients with spend, main site, main diagnosis and readmissions."""
+    from claimlens.plans import care
+    t = _tables(spark, data_dir)
+    return care.care_management_worklist(t.encounters, t.conditions, _patient_cost(t))
+
+
+def time_to_readmission_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of inpatients not yet readmitted by days since discharge."""
+    from claimlens.plans import care
+    t = _tables(spark, data_dir)
+    return care.time_to_readmission_curve(t.encounters, t.patients)
+
+
+def days_in_care(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days in a care facility per patient and year, overlapping stays counted once."""
+    from claimlens.plans import care
+    return care.days_in_care(_tables(spark, data_dir).encounters)
+
+
+def diagnosis_before_charge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each charge line with the patient's latest diagnosis at the time of service."""
+    from claimlens.plans import care
+    t = _tables(spark, data_dir)
+    return care.diagnosis_before_charge(t.claims_transactions, t.conditions)
+
+
+def care_pathway_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sequences of sites of care that at least a twentieth of all patients go through."""
+    from claimlens.plans import care
+    return care.care_pathway_patterns(_tables(spark, data_dir).encounters)
