@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from claimlens.llm.ordering import running_totals
+from claimlens.llm.tables import stored
+from claimlens.operators.joins import broadcast_if_small
 
 DIMENSIONS = ("source", "lang", "size")
 BITS = 5   # each dimension has 2^BITS cells
@@ -47,12 +49,17 @@ def hilbert_index(cells: np.ndarray, bits: int) -> np.ndarray:
     return index
 
 
-def _number(df: DataFrame, name: str) -> Column:
-    """The column as a number in the same order; a text counts by its first seven bytes."""
-    if isinstance(df.schema[name].dataType, T.StringType):
-        head = F.rpad(F.hex(F.substring(F.encode(name, "UTF-8"), 1, 7)), 14, "0")
-        return F.coalesce(F.conv(head, 16, 10).cast("double"), F.lit(-1.0))
-    return F.coalesce(F.col(name).cast("double"), F.lit(-1.0))
+def _in_order(df: DataFrame, name: str) -> tuple[DataFrame, Column]:
+    """``df`` and a column of numbers in the same order as ``name``; nulls come first.
+
+    A text counts by how many rows have a smaller one, so texts that begin alike
+    are told apart.
+    """
+    if not isinstance(df.schema[name].dataType, T.StringType):
+        return df, F.coalesce(F.col(name).cast("double"), F.lit(-1.0))
+    counts = df.where(F.col(name).isNotNull()).groupBy(F.col(name).alias("_text")).agg(F.count(F.lit(1)).alias("_n"))
+    ranks = stored(running_totals(counts, [F.col("_text")], "_n").select("_text", F.col("before").cast("double").alias(f"_rank_{name}")), "text-ranks")
+    return df.join(broadcast_if_small(ranks), F.col(name) == F.col("_text"), "left").drop("_text"), F.coalesce(f"_rank_{name}", F.lit(-1.0))
 
 
 def along_curve(df: DataFrame, dimensions: tuple[str, ...] = DIMENSIONS, bits: int = BITS) -> DataFrame:
@@ -62,7 +69,9 @@ def along_curve(df: DataFrame, dimensions: tuple[str, ...] = DIMENSIONS, bits: i
     several cells stay in one.  Nulls share the lowest cell.
     """
     marks = [i / (1 << bits) for i in range(1, 1 << bits)]
-    numbers = {f"_at_{d}": _number(df, d) for d in dimensions}
+    numbers, columns = {}, df.columns
+    for d in dimensions:
+        df, numbers[f"_at_{d}"] = _in_order(df, d)
     bounds = df.select([F.percentile_approx(c, marks, 10_000).alias(n) for n, c in numbers.items()]).first()
     edges = [np.unique(bounds[n] or [0.0]) for n in numbers]
 
@@ -71,7 +80,7 @@ def along_curve(df: DataFrame, dimensions: tuple[str, ...] = DIMENSIONS, bits: i
         cells = np.stack([np.searchsorted(e, c.to_numpy(), "left") for e, c in zip(edges, columns, strict=True)], 1)
         return pd.Series(hilbert_index(cells, bits))
 
-    return df.withColumn("curve", curve(*numbers.values()))
+    return df.select(*columns, curve(*numbers.values()).alias("curve"))
 
 
 def shard_by_curve(docs: DataFrame, shards: int, dimensions: tuple[str, ...] = DIMENSIONS) -> DataFrame:

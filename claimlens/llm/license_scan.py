@@ -23,21 +23,44 @@ from claimlens.llm.words import chunks, find_words, shingles, word_hashes
 GRAM_WORDS = 2
 # Phrases that name a licence; each must occur word for word.
 PHRASES = (("gpl", "gnu general public license"), ("apache", "apache license"), ("cc-by", "cc by"), ("mit", "mit license"))
-# Longer notices and more exact names, found with gaps.
+# More exact names, which must also occur word for word, and the notices of licences, found with gaps.
 NOTICES = (
-    ("gpl-3.0", "gnu general public license version 3"),
-    ("gpl-2.0", "gnu general public license version 2"),
-    ("lgpl", "gnu lesser general public license"),
-    ("apache-2.0", "licensed under the apache license version 2 0"),
+    ("agpl", "gnu affero general public license"),
+    ("apache-2.0", "apache license version 2 0"),
+    ("apache-2.0", "apache license 2 0"),
+    ("apache-2.0", "spdx license identifier apache 2 0"),
+    ("bsd", "bsd 2 clause"),
+    ("bsd", "bsd 3 clause"),
+    ("bsd", "bsd license"),
     ("cc-by-nc", "cc by nc"),
     ("cc-by-sa", "cc by sa"),
-    ("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software"),
-    ("bsd", "redistribution and use in source and binary forms with or without modification are permitted"),
-    ("mpl-2.0", "this source code form is subject to the terms of the mozilla public license v 2 0"),
+    ("cc-by", "creative commons attribution"),
+    ("gpl-2.0", "gnu general public license version 2"),
+    ("gpl-2.0", "gnu general public license v2"),
+    ("gpl-2.0", "spdx license identifier gpl 2 0"),
+    ("gpl-3.0", "gnu general public license version 3"),
+    ("gpl-3.0", "gnu general public license v3"),
+    ("gpl-3.0", "spdx license identifier gpl 3 0"),
+    ("lgpl", "gnu lesser general public license"),
+    ("mit", "spdx license identifier mit"),
+    ("mpl-2.0", "mozilla public license 2 0"),
+    ("mpl-2.0", "mozilla public license version 2 0"),
+    ("mpl-2.0", "mozilla public license v 2 0"),
+    ("apache-2.0", "licensed under the apache license version 2 0 the license you may not use this file except in compliance with the license "
+                   "you may obtain a copy of the license at"),
+    ("bsd", "redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met "
+            "redistributions of source code must retain the above copyright notice this list of conditions and the following disclaimer"),
+    ("gpl", "this program is free software you can redistribute it and or modify it under the terms of the gnu general public license "
+            "as published by the free software foundation"),
+    ("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files the software "
+            "to deal in the software without restriction including without limitation the rights to use copy modify merge publish distribute sublicense "
+            "and or sell copies of the software"),
+    ("mpl-2.0", "this source code form is subject to the terms of the mozilla public license v 2 0 if a copy of the mpl was not distributed with this file"),
 )
 SHIFT = 2            # diagonals this far apart are one passage
 LEAST_SHARE = 0.75   # of a notice's runs that its span must hold,
-SHORT_RUNS = 8       # unless it has fewer runs than this: then all
+SHORT_RUNS = 8       # unless it has fewer runs than this: then all, on one diagonal
+STRETCH = 1.25       # words of a span for each word of its notice, at most
 
 
 def _grams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -81,16 +104,18 @@ def license_spans(docs: DataFrame, phrases: tuple = PHRASES, notices: tuple = NO
     votes = runs.join(F.broadcast(_templates(docs, phrases, notices)), "gram", "left").where("template is not null or n_words is not null")
     diagonals = votes.groupBy("row", "template", (F.col("at") - F.col("place")).alias("diagonal")).agg(
         F.max("doc_id").alias("doc_id"), F.max("n_words").alias("n_words"), F.max("label").alias("label"), F.max("phrase").alias("phrase"),
-        F.max("runs").alias("runs"), F.collect_set("place").alias("places"), F.min("at").alias("start"))
+        F.max("runs").alias("runs"), F.collect_set("place").alias("places"), F.min("at").alias("start"), F.max("at").alias("end"))
     near = Window.partitionBy("row", "template").orderBy("diagonal")
-    apart = F.when(F.col("phrase") | (F.col("diagonal") - F.lag("diagonal").over(near) > SHIFT), 1).otherwise(0)
+    apart = F.when(F.col("phrase") | (F.col("runs") < SHORT_RUNS) | (F.col("diagonal") - F.lag("diagonal").over(near) > SHIFT), 1).otherwise(0)
     # A run that occurs twice in the text is still one place of the template.
     passages = diagonals.withColumn("_new", apart).withColumn("passage", F.sum("_new").over(near)).select("*", F.explode_outer("places").alias("place"))
     merged = passages.groupBy("row", "template", "passage").agg(
         F.max("doc_id").alias("doc_id"), F.max("n_words").alias("n_words"), F.max("label").alias("label"), F.max("phrase").alias("phrase"),
         F.max("runs").alias("runs"),
-        F.min("start").alias("start"), (F.size(F.collect_set("place")) / F.max("runs")).alias("share"))
-    return merged.where(F.col("label").isNull() | (F.col("share") >= F.when(F.col("phrase") | (F.col("runs") < SHORT_RUNS), 1.0).otherwise(LEAST_SHARE))).drop("template", "passage", "runs")
+        F.min("start").alias("start"), F.max("end").alias("end"), (F.size(F.collect_set("place")) / F.max("runs")).alias("share"))
+    whole = F.when(F.col("phrase") | (F.col("runs") < SHORT_RUNS), 1.0).otherwise(LEAST_SHARE)
+    verified = (F.col("share") >= whole) & (F.col("end") - F.col("start") < F.col("runs") * STRETCH)
+    return merged.where(F.col("label").isNull() | verified).drop("template", "passage", "runs", "end")
 
 
 def scan_licenses(docs: DataFrame, phrases: tuple = PHRASES, notices: tuple = NOTICES) -> DataFrame:

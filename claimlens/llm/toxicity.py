@@ -4,8 +4,9 @@ Voters are parts of a mined lexicon (words and word beginnings that labelled
 toxic documents use far more than others) and patterns of style.  A generative
 model of the votes estimates how accurate each voter is and which of them err
 together, and gives every sampled document a probability.  A linear classifier
-learns these probabilities from how often each voter found something.  Known
-labels set where its scores cross one half, and it scores all documents.
+learns these probabilities from how often each voter found something.  Labelled
+documents that the lexicon has not seen set where its scores cross one half, and
+it scores all documents.
 """
 
 from __future__ import annotations
@@ -25,6 +26,7 @@ from claimlens.llm.words import byte_sums, chunks, find_words, mix, per_text, sp
 MOST_LABELLED = 20_000
 MOST_SAMPLED = 20_000
 MOST_TERMS = 8_192
+CHECK_EVERY = 4             # of the labelled documents, one in so many only sets the threshold
 STEM_BYTES = (4, 5, 6)      # beginnings of longer words
 VOTERS_PER_KIND = 6
 LEAST_EVIDENCE = 20.0       # log-likelihood ratio from which a term is no accident
@@ -171,20 +173,39 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, sampled: Column) -> Model |
     order = F.xxhash64(F.col("doc_id").cast("string"))
     known = (labels.where("toxic is not null and doc_id is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
              .orderBy(order, "doc_id").limit(MOST_LABELLED))
-    labelled = docs.select("doc_id", "text").join(F.broadcast(known), "doc_id")
-    lexicon = mine_lexicon(labelled)
+    mined = F.pmod(order, F.lit(CHECK_EVERY)) != 0
+    lexicon = mine_lexicon(docs.select("doc_id", "text").join(F.broadcast(known.where(mined)), "doc_id"))
     if not lexicon.n_voters:
         return None
     rate = float(known.agg(F.avg("toxic")).first()[0])
     chosen = docs.where(sampled).select("doc_id").distinct().orderBy(order, "doc_id").limit(MOST_SAMPLED).join(known, "doc_id", "full")
-    rows = (docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", F.col("toxic").cast("double"))
+    # Labels that the lexicon has seen would set the threshold too high for other documents.
+    chosen = chosen.select("doc_id", F.when(~mined, F.col("toxic")).cast("double").alias("toxic"))
+    rows = (docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "toxic")
             .mapInArrow(_finder(lexicon), "toxic double, found array<double>").toArrow())
     found, toxic = np.stack(rows.column("found").to_numpy()), rows.column("toxic").to_numpy()
+    if np.isnan(toxic).all():   # too few labels to set some aside
+        return None
     order_in = np.lexsort([*found.T, toxic])   # the same model whatever order the rows came in
     found, toxic = found[order_in], toxic[order_in]
     classifier = fit(found, label_model(votes(found), rate))
     given = ~np.isnan(toxic)
-    return Model(lexicon, classifier, fit(classifier.logit(found[given])[:, None], toxic[given]))
+    logits = classifier.logit(found[given])
+    calibration = fit(logits[:, None], toxic[given])
+    return Model(lexicon, classifier, calibration._replace(mean=np.array([best_cut(logits, toxic[given])]), bias=0.0))
+
+
+def best_cut(scores: np.ndarray, truth: np.ndarray) -> float:
+    """The score that parts the classes best, by the harmonic mean of precision and recall.
+
+    Among equally good cuts the one in the widest gap between scores is taken.
+    """
+    order = np.argsort(scores)
+    low, hits = scores[order], np.cumsum(truth[order][::-1])[::-1]   # true ones from each score up
+    quality = np.round(2 * hits / (np.arange(len(low), 0, -1) + max(truth.sum(), 1)), 9)
+    before = np.append(low[0] - 1, low[:-1])
+    best = np.lexsort((low - before, quality * (low > before)))[-1]
+    return float((low[best] + before[best]) / 2)
 
 
 def _scorer(model: Model | None) -> Callable:

@@ -222,6 +222,23 @@ def test_notices_need_all_their_words(spark):
     assert [r.n_base for r in got] == [2, 2, 2, 1, 1]
 
 
+def test_licences_by_name_header_and_full_notice(spark):
+    mit = dict((text[:10], text) for _, text in license_scan.NOTICES)["permission"]
+    words = mit.split()
+    texts = {"cc by. Sold by NC shops": "cc-by", "Apache License Version 2.0, January 2004": "apache,apache-2.0", "SPDX-License-Identifier: MIT": "mit", "BSD 3-Clause License": "bsd",
+             "Mozilla Public License 2.0": "mpl-2.0", mit.upper(): "mit", " ".join(words[:20] + ["really"] + words[21:]): "mit", " ".join(words[:25]): "", " ".join(w + " x" for w in words): ""}
+    got = license_scan.scan_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).orderBy("doc_id").collect()
+    assert [r.labels for r in got] == list(texts.values())
+
+
+def test_curve_tells_texts_with_one_beginning_apart(spark):
+    rows = [(i, "x", f"https://site.example/{i % 8}", "en") for i in range(800)]
+    sharded = hilbert_shards.shard_by_curve(spark.createDataFrame(rows, "doc_id long, text string, source string, lang string"), 8)
+    ranges = hilbert_shards.shard_ranges(sharded).collect()
+    assert all(r.min_source == r.max_source for r in ranges) and len({r.min_source for r in ranges}) == 8
+    assert {r.rows for r in ranges} == {100} and {r.bytes for r in ranges} == {200}
+
+
 def test_contamination_finds_exact_and_near_items(spark, docs, plain):
     text = dict((i, t) for i, t, _ in plain)
     item, near = text[40].split()[:60] or [], text[33].split()
