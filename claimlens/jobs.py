@@ -914,3 +914,9 @@ def care_pathway_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sequences of sites of care that at least a twentieth of all patients go through."""
     from claimlens.plans import care
     return care.care_pathway_patterns(_tables(spark, data_dir).encounters)
+
+
+def duplicate_patient_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each patient id with the smallest id of the same person."""
+    from claimlens.plans import linkage
+    return linkage.duplicate_patient_records(_tables(spark, data_dir).patients)
