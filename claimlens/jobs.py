@@ -920,3 +920,25 @@ def duplicate_patient_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each patient id with the smallest id of the same person."""
     from claimlens.plans import linkage
     return linkage.duplicate_patient_records(_tables(spark, data_dir).patients)
+
+
+def provider_referral_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Providers ranked by how patients move between them."""
+    from claimlens.plans import network
+    return network.provider_referral_rank(_tables(spark, data_dir).encounters)
+
+
+def recurring_procedure_review(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Procedures that patients receive again and again, by site of care."""
+    from claimlens.plans import finance
+    t = _tables(spark, data_dir)
+    return finance.recurring_procedure_review(t.claims_transactions, t.encounters)
+
+
+def stream_payments_after_charges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Charges with their payments within 90 days, and charges that got none, from the transactions stream."""
+    from claimlens.session import run_folder
+    from claimlens.streaming.claims_streams import table_glob
+    from claimlens.streaming.payment_matching import match_payments
+    schema = _tables(spark, data_dir).claims_transactions.schema
+    return match_payments(spark, table_glob(data_dir, "claims_transactions"), schema, run_folder(spark, "payment_matching"))

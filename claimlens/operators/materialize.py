@@ -1,16 +1,17 @@
-"""Cutting lineage of small intermediate results.
+"""Cutting the lineage of intermediate results.
 
 An eager ``checkpoint()`` computes its input twice (once to run, once to
 write).  For results with a proven small size (one row per group of a
 bounded grouping, a few statistics) reading them once into a local table is
 cheaper; anything larger is checkpointed to the shared checkpoint folder.
+``stored`` writes a table there, which computes its input only once.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from claimlens.session import ensure_checkpoint_dir
+from claimlens.session import ensure_checkpoint_dir, run_folder
 
 # Largest result kept as a local table.
 SMALL_RESULT_ROWS = 10_000
@@ -28,3 +29,10 @@ def small_or_checkpoint(df: DataFrame, max_rows: int = SMALL_RESULT_ROWS) -> tup
     ensure_checkpoint_dir(df.sparkSession)
     done = df.checkpoint()
     return done, done.count()
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to a fresh folder below the shared checkpoint folder and read again."""
+    path = run_folder(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

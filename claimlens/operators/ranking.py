@@ -6,7 +6,7 @@ keys before partition i+1), each row takes its position inside its
 partition from ``monotonically_increasing_id`` (which counts rows of a
 partition in order), and each partition is offset by the row counts of the
 partitions before it.  Only one number per partition reaches the driver.
-The sorted rows are checkpointed first, so positions and counts come from
+The sorted rows are written to a table first, so positions and counts come from
 the same materialized order even if a task is retried.
 """
 
@@ -19,15 +19,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from claimlens.operators.joins import join_on_keys
-from claimlens.session import ensure_checkpoint_dir
+from claimlens.operators.materialize import stored
 
 _PART_BITS = 33  # monotonically_increasing_id keeps the partition id above bit 33
 
 
 def _positioned(df: DataFrame, order_cols: list[Column]) -> DataFrame:
-    ensure_checkpoint_dir(df.sparkSession)
-    ordered = df.orderBy(*order_cols).withColumn("_mono", F.monotonically_increasing_id())
-    ordered = ordered.checkpoint()
+    ordered = stored(df.orderBy(*order_cols).withColumn("_mono", F.monotonically_increasing_id()), "ordered")
     return (ordered
             .withColumn("_part", F.shiftright(F.col("_mono"), _PART_BITS))
             .withColumn("_local", F.col("_mono") - F.shiftleft(F.col("_part"), _PART_BITS)))

@@ -9,12 +9,12 @@ still settles its line.  Money is summed exactly and kept in cents.
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimlens.functions.money import parse_money
 from claimlens.functions.rounding import ratio_half_up
-from claimlens.functions.time import parse_utc_timestamp, whole_days_between
+from claimlens.functions.time import parse_utc_timestamp, utc_date, whole_days_between
 from claimlens.operators.joins import join_on_keys
 from claimlens.operators.materialize import small_or_checkpoint
 from claimlens.operators.selection import nearest_rank_percentiles
@@ -171,3 +171,28 @@ def procedure_charges_by_site_of_care(claims: DataFrame, encounters: DataFrame)
     return joined.groupBy("encounter_class", F.col("PROCEDURECODE").alias("procedure_code")).agg(
         F.sum(F.col("_n") * copies).cast("long").alias("claim_lines"),
         F.sum(F.col("_sum") * copies).cast(SUM_MONEY).alias("total_charged"))
+
+
+def recurring_procedure_review(claims: DataFrame, encounters: DataFrame) -> DataFrame:
+    """Procedures that patients receive on several days: how often, where and at what charge per day.
+
+    Lines are first added up by patient, day and site.  What then meets in one
+    task is bounded by the calendar: a patient's days with one procedure, and
+    the different gaps between them.
+    """
+    lines = distinct_by_key(claims.where("TYPE = 'CHARGE' and PROCEDURECODE != ''"), "ID", ["PATIENTID", "APPOINTMENTID", "PROCEDURECODE", "FROMDATE", "AMOUNT"])
+    sites = encounters.groupBy(F.col("Id").alias("APPOINTMENTID")).agg(F.max("ENCOUNTERCLASS").alias("encounter_class"))
+    day = F.unix_date(utc_date(parse_utc_timestamp(F.col("FROMDATE"))))
+    days = (lines.withColumn("day", day).where("day is not null").join(sites, "APPOINTMENTID", "left")
+            .groupBy(F.col("PROCEDURECODE").alias("procedure_code"), "encounter_class", "PATIENTID", "day")
+            .agg(F.count(F.lit(1)).alias("lines"), F.sum(parse_money(F.col("AMOUNT"))).alias("charged")))
+    own = Window.partitionBy("procedure_code", "PATIENTID")
+    before = own.orderBy("day").rangeBetween(Window.unboundedPreceding, -1)
+    again = (days.withColumns({"gap": F.col("day") - F.max("day").over(before), "first": F.min("day").over(own), "last": F.max("day").over(own)})
+             .where("first < last"))
+    reviewed = again.groupBy("procedure_code", "encounter_class").agg(
+        F.count_distinct("PATIENTID").alias("patients"), F.count(F.lit(1)).alias("patient_days"), F.sum("lines").alias("claim_lines"),
+        F.coalesce(F.sum("charged"), _zero()).cast(SUM_MONEY).alias("total_charged"),
+        F.expr("percentile_disc(0.5) within group (order by gap)").cast("int").alias("median_gap_days"))
+    per_day = F.round(F.col("total_charged") / F.col("patient_days").cast("decimal(12,0)"), 2).cast(SUM_MONEY)
+    return reviewed.select("procedure_code", "encounter_class", "patients", "patient_days", "claim_lines", "total_charged", per_day.alias("charge_per_day"), "median_gap_days")
