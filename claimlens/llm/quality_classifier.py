@@ -1,9 +1,10 @@
 """Score document quality by co-training two views of each document.
 
 One classifier sees the text, the other only the page's metadata.  Both start
-from labelled documents.  In each round, either names the unlabelled documents
-it is surest of, and the other learns from them.  Held-out labels then
-calibrate both views, and their calibrated log-odds add up to the score.
+from labelled documents.  In each round, either scores all other documents and
+names those it is sure of, and the other learns from a sample of these.
+Held-out labels then calibrate both views, and their calibrated log-odds add up
+to the score.
 """
 
 from __future__ import annotations
@@ -18,15 +19,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimlens.llm.linear import Logistic, fit, sigmoid
+from claimlens.llm.tables import row_key, stored
 from claimlens.llm.text_measures import measure
 from claimlens.llm.words import chunks, text_bytes
 
-# Documents the models are fitted on, at most: they fit in the driver's memory.
-MOST_LABELLED = 12_000
-MOST_UNLABELLED = 12_000
+# Rows that a model is fitted on, at most: they fit in the driver's memory.
+MOST_LABELLED = 12_000   # with a given label
+MOST_NAMED = 6_000       # with a label that the other view has named
 ROUNDS = 4
-SURE = 0.97           # probability from which a view passes a label on
-PASSED_ON = 0.1       # of the unlabelled documents, in a round and view at most
+SURE = 0.97              # probability from which a view names a label
+VIEWS = {"text": "page", "page": "text"}   # each with the one that it learns from
 PAIR_CELLS = 128      # hashed frequencies of neighbouring bytes
 META_CELLS = 32       # hashed values of each text column of the metadata
 
@@ -77,50 +79,62 @@ def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for rows in chunks(batch):
             both = [pa.array(list(x.astype(np.float32)), pa.list_(pa.float32())) for x in (text_features(rows.column("text")), page_features(rows))]
-            yield pa.record_batch([rows.column("label"), *both], names=["label", "text", "page"])
-
-
-def co_train(text: np.ndarray, page: np.ndarray, label: np.ndarray) -> Model:
-    """Fit both views; ``label`` is 0, 1 or NaN where unknown.  Every fifth known one only calibrates."""
-    known = np.flatnonzero(~np.isnan(label))
-    check, learn = known[::5], np.setdiff1d(known, known[::5])
-    given = {view: np.where(np.isin(np.arange(len(label)), learn), label, np.nan) for view in ("text", "page")}
-    open_rows = np.isnan(label)
-    data = {"text": text, "page": page}
-    for turn in range(ROUNDS + 1):
-        views = {}
-        for view, x in data.items():
-            use = np.flatnonzero(~np.isnan(given[view]))
-            views[view] = fit(x[use], given[view][use])
-        if turn == ROUNDS:
-            break
-        for view, other in (("text", "page"), ("page", "text")):
-            p = sigmoid(views[view].logit(data[view]))
-            sure = np.flatnonzero(open_rows & np.isnan(given[other]) & (np.abs(p - 0.5) >= SURE - 0.5))
-            best = sure[np.argsort(-np.abs(p[sure] - 0.5), kind="stable")][:int(PASSED_ON * open_rows.sum())]
-            given[other][best] = p[best] > 0.5
-    return Model(views["text"], views["page"], fit(_views(views["text"], views["page"], text[check], page[check]), label[check]))
+            yield pa.record_batch([rows.column("key"), rows.column("doc_id"), *both], names=["key", "doc_id", "text", "page"])
+
+
+def _wide(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """A column of equally long lists as a matrix."""
+    return np.asarray(pa.compute.list_flatten(column), float).reshape(len(column), -1 if len(column) else 0)
+
+
+def _namer(views: dict[str, Logistic]) -> Callable:
+    """For each document, the label that either view is sure of."""
+    def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in batches:
+            if rows.num_rows:
+                p = [sigmoid(model.logit(_wide(rows.column(view)))) for view, model in views.items()]
+                named = [pa.array(np.round(x), mask=np.abs(x - 0.5) < SURE - 0.5) for x in p]
+                yield pa.record_batch([rows.column("key"), rows.column("doc_id"), *named], names=["key", "doc_id", *views])
+
+    return name
+
+
+def _examples(features: DataFrame, chosen: DataFrame) -> tuple[dict[str, np.ndarray], np.ndarray]:
+    """Both views' features and the labels of the ``chosen`` rows (key, label), a bounded number of them."""
+    rows = features.join(F.broadcast(chosen), "key").dropDuplicates(["key"]).select("key", "label", *VIEWS).toArrow().sort_by("key")
+    return {view: _wide(rows.column(view)) for view in VIEWS}, rows.column("label").to_numpy()
 
 
 def fit_quality(docs: DataFrame, labels: DataFrame) -> Model | None:
-    """Train on documents with a ``quality`` of 0 or 1 and on unlabelled ones.
+    """Train on documents with a ``quality`` of 0 or 1 and on what the views name among all others.
 
-    At most ``MOST_LABELLED`` and ``MOST_UNLABELLED`` documents are used, chosen
-    by a hash of their id.  Without ten labels of either kind there is no model.
+    Every document is scored in every round.  A model is fitted on at most
+    ``MOST_LABELLED`` documents with a given label, of which every fifth only
+    calibrates, and ``MOST_NAMED`` with a named one, chosen by a hash of the
+    row; equal rows count once.  Without ten labels of either kind there is no
+    model.
     """
-    order = F.xxhash64(F.col("doc_id").cast("string"))
-    known = labels.where("quality is not null and doc_id is not null").groupBy("doc_id").agg(F.max("quality").cast("double").alias("label"))
-    ids = docs.select("doc_id").where("doc_id is not null").distinct()
-    some = ids.join(known, "doc_id").orderBy(order, "doc_id").limit(MOST_LABELLED)
-    others = ids.join(known, "doc_id", "left_anti").orderBy(order, "doc_id").limit(MOST_UNLABELLED).withColumn("label", F.lit(None).cast("double"))
-    chosen = docs.select("doc_id", "text", "lang", "source", "n_chars").join(F.broadcast(some.union(others)), "doc_id").drop("doc_id")
-    rows = chosen.mapInArrow(_features, "label double, text array<float>, page array<float>").toArrow()
-    label = rows.column("label").to_numpy()
+    id_text = F.col("doc_id").cast("string").alias("doc_id")
+    features = stored(docs.select(row_key().alias("key"), id_text, "text", "lang", "source", "n_chars")
+                      .mapInArrow(_features, "key long, doc_id string, text array<float>, page array<float>"), "quality_features")
+    known = labels.where("quality is not null and doc_id is not null").groupBy(id_text).agg(F.max("quality").cast("double").alias("label"))
+    given = features.select("key", "doc_id").join(known, "doc_id").groupBy("key").agg(F.max("label").alias("label"))
+    data, label = _examples(features, given.orderBy("key").limit(MOST_LABELLED))
     if min((label == 0).sum(), (label == 1).sum()) < 10:
         return None
-    wide = [np.stack(rows.column(c).to_numpy()).astype(float) for c in ("text", "page")]
-    order_in = np.lexsort([*wide[0][:, :8].T, label])   # the same model whatever order the rows came in
-    return co_train(wide[0][order_in], wide[1][order_in], label[order_in])
+    check = np.arange(len(label)) % 5 == 0
+    views = {view: fit(data[view][~check], label[~check]) for view in VIEWS}
+    for _ in range(ROUNDS):
+        named = stored(features.mapInArrow(_namer(views), "key long, doc_id string, text double, page double"), "named_quality")
+        better = {}
+        for view, teacher in VIEWS.items():
+            sure = named.where(F.col(teacher).isNotNull()).groupBy("key").agg(F.max("doc_id").alias("doc_id"), F.max(teacher).alias("label"))
+            more, new = _examples(features, sure.orderBy("key").limit(MOST_NAMED).join(known.select("doc_id"), "doc_id", "left_anti").drop("doc_id"))
+            x, y = ([data[view][~check], more[view]], [label[~check], new]) if len(new) else ([data[view][~check]], [label[~check]])
+            better[view] = fit(np.vstack(x), np.concatenate(y))
+        views = better
+    both = _views(views["text"], views["page"], data["text"][check], data["page"][check])
+    return Model(views["text"], views["page"], fit(both, label[check]))
 
 
 def _scorer(model: Model | None) -> Callable:
