@@ -59,12 +59,16 @@ def use_rocksdb_state(spark: SparkSession) -> None:
         spark.conf.set(key, ROCKSDB_PROVIDER)
 
 
-def run_to_completion(writer: DataStreamWriter, checkpoint: str) -> None:
-    """Start with an available-now trigger and wait until all input is done."""
+def run_to_completion(writer: DataStreamWriter, checkpoint: str) -> str:
+    """Start with an available-now trigger and wait until all input is done.
+
+    Returns the stream's id, which stays the same for one checkpoint.
+    """
     query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
+    return str(query.id)
 
 
 def _replace_table(path: str):

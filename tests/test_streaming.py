@@ -131,6 +131,17 @@ def test_incremental_refresh_restart_adds_nothing(spark, scratch_dir):
     assert dict((r[0], (r[3], r[4])) for r in first) == {"p1": (2, Decimal("15.25")), "p2": (0, Decimal("0.00"))}
 
 
+def test_new_checkpoint_over_an_old_model_counts_each_visit_once(spark, scratch_dir):
+    patients = spark.createDataFrame([("p1", "F", "1970-01-01")], "Id string, GENDER string, BIRTHDATE string")
+    src = f"{scratch_dir}/arrivals"
+    for n, cost in enumerate(("10.00", "5.25", "1.00")):
+        _drop(src, f"b{n}", [(f"e{n}", "p1", "2021-01-01T00:00:00Z", "wellness", None, cost, None)], ENC_COLUMNS)
+        schema = _schema(spark, src)
+        # The third file arrives together with a new checkpoint.
+        model = refresh_patient_cost(spark, patients, src, schema, f"{scratch_dir}/model", f"{scratch_dir}/ck{n // 2}")
+    assert [(r[3], r[4]) for r in model.collect()] == [(3, Decimal("16.25"))]
+
+
 def test_spend_by_class_restart_counts_each_row_once(spark, scratch_dir):
     src, out, ck = f"{scratch_dir}/in", f"{scratch_dir}/out", f"{scratch_dir}/ck"
     _drop(src, "a", [("e1", "p1", "2022-05-01T10:00:00Z", "wellness", None, "10.00", "8.00"),
