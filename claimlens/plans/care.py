@@ -5,6 +5,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -22,6 +23,7 @@ FACILITY_CLASSES = ("inpatient", "snf", "hospice")
 PATHWAY_STEPS = 4
 PATHWAY_GAP_SECONDS = 90 * 86_400
 PATHWAY_SHARE = 0.05
+PATHWAY_PERIOD = 4   # lengths of the longest sequence that are worked on together
 
 
 def _sum(col: Column | str) -> Column:
@@ -115,48 +117,103 @@ def diagnosis_before_charge(claims_transactions: DataFrame, conditions: DataFram
         F.col("diagnosis.service_date").alias("diagnosis_date"), F.datediff("service_date", "diagnosis.service_date").alias("days_since"))
 
 
-def _followed(steps: int, gap: int):
-    """From visits sorted by group and time: the different patterns that each group follows."""
+class _Recent:
+    """Union of the bit sets added since a given second, which never goes back.
+
+    Sets past that second leave ``old`` from its end, where each is kept as the union
+    of itself and all later ones; so a step costs the same however many visits lie in it.
+    """
+
+    def __init__(self) -> None:
+        self.old, self.new, self.union = [], [], 0
+
+    def add(self, second: int, bits: int) -> None:
+        self.new.append((second, bits))
+        self.union |= bits
+
+    def since(self, second: int) -> int:
+        while self.old and self.old[-1][0] < second:
+            self.old.pop()
+        if not self.old:
+            union = 0
+            for when, bits in reversed(self.new):
+                if when < second:
+                    break
+                union |= bits
+                self.old.append((when, union))
+            self.new, self.union = [], 0
+        return (self.old[-1][1] if self.old else 0) | self.union
+
+
+def _followed(steps: int, gap: int, sites: int):
+    """From visits sorted by group and time: the different patterns that each group follows.
+
+    Sites are numbered from 1.  A pattern is a number whose digits to the base
+    ``sites`` + 1 are its sites, first site lowest; its last site stands at the highest
+    place, zeros between.  Sets of patterns are bits of whole numbers, so a visit goes on
+    from all of them at once.
+    """
+    base = sites + 1
+    longer = [((1 << base ** n) - (1 << base ** (n - 1)), base ** n) for n in range(1, steps - 1)]   # patterns of n sites, place of the next
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        group, ended, now, waiting = None, {}, None, {}
+        group, recent, now, ending, before, found = None, _Recent(), None, 0, 0, {}
         for batch in batches:
             out = []
             for patient, period, second, site in zip(*(batch.column(c).to_pylist() for c in ("PATIENT", "period", "second", "site")), strict=True):
                 if (patient, period) != group:
-                    out += [(group[0], p) for p in {**ended, **waiting} if len(p) > 1] if group else []
-                    group, ended, now, waiting = (patient, period), {}, second, {}
+                    if found:
+                        out.append((group[0], found))
+                    group, recent, now, ending, before, found = (patient, period), _Recent(), second, 0, 0, {}
                 if second != now:   # visits at one time never follow each other
-                    ended |= waiting
-                    now, waiting = second, {}
-                waiting[(site,)] = second
-                for pattern, last in ended.items():   # the latest end of a pattern is the one to go on from
-                    if len(pattern) < steps and second - last <= gap:
-                        waiting[(*pattern, site)] = second
-            yield _patterns(out)
-        yield _patterns([(group[0], p) for p in {**ended, **waiting} if len(p) > 1] if group else [])
+                    recent.add(now, ending)
+                    now, ending, before = second, 0, recent.since(second - gap)
+                ending |= 1 << site
+                if before:
+                    found[site] = found.get(site, 0) | before
+                    for patterns, place in longer:
+                        ending |= (before & patterns) << site * place
+            yield _patterns(out, base ** (steps - 1))
+        yield _patterns([(group[0], found)] if found else [], base ** (steps - 1))
 
     return run
 
 
-def _patterns(rows: list[tuple]) -> pa.RecordBatch:
-    return pa.record_batch([pa.array([r[0] for r in rows], pa.string()), pa.array([" > ".join(r[1]) for r in rows], pa.string())], names=["PATIENT", "pattern"])
+def _patterns(groups: list[tuple[str, dict[int, int]]], place: int) -> pa.RecordBatch:
+    """One row per patient and pattern, from the sets of patterns that each site followed."""
+    patients, codes = [], []
+    for patient, found in groups:
+        for site, bits in found.items():
+            held = np.frombuffer(bits.to_bytes(bits.bit_length() // 8 + 1, "little"), np.uint8)
+            codes.append(np.flatnonzero(np.unpackbits(held, bitorder="little")) + site * place)
+            patients.append(patient)
+    rows = np.repeat(np.arange(len(codes)), [len(c) for c in codes])
+    return pa.record_batch([pa.array(patients, pa.string()).take(pa.array(rows, pa.int64())), pa.array(np.concatenate([*codes, np.array([], np.int64)]), pa.int64())], names=["PATIENT", "code"])
 
 
 def care_pathway_patterns(encounters: DataFrame, steps: int = PATHWAY_STEPS, gap: int = PATHWAY_GAP_SECONDS, least_share: float = PATHWAY_SHARE) -> DataFrame:
     """Sequences of two to ``steps`` sites of care that many patients go through.
 
     Each visit of a sequence starts later than the one before, by at most ``gap``
-    seconds; other visits may lie between.  A sequence is no longer than
-    (steps - 1) * gap.  So a patient's history is cut into periods of that length,
-    each worked on together with the one before it, and very busy patients
-    spread over many tasks.  A task holds only the patterns of one period.
+    seconds; other visits may lie between.  A site that too few patients visit is in
+    no common sequence, so its visits are left out first.  A sequence is no longer
+    than (steps - 1) * gap.  So a patient's history is cut into periods that overlap
+    by that length, and very busy patients spread over several tasks.  A task holds
+    only the patterns of one period.
     """
     length = (steps - 1) * gap
-    visits = encounters.select("PATIENT", F.col("ENCOUNTERCLASS").alias("site"), F.unix_seconds(parse_utc_timestamp(F.col("START"))).alias("second")).where("PATIENT is not null and site is not null and second is not null").distinct()
-    period = F.floor(F.col("second") / length)
-    dealt = visits.select("*", F.explode(F.array(period, period + 1)).alias("period"))
+    visits = encounters.select("PATIENT", F.col("ENCOUNTERCLASS").alias("site"), F.unix_seconds(parse_utc_timestamp(F.col("START"))).alias("second")).where("PATIENT is not null and site is not null and second is not null")
+    visited = visits.select("PATIENT", F.explode(F.array("site", F.lit(None))).alias("site")).groupBy("site").agg(F.count_distinct("PATIENT").alias("n"))
+    visitors = {r["site"]: r["n"] for r in visited.collect()}   # one row per site
+    everyone = visitors.pop(None, 0)
+    sites = sorted(site for site, n in visitors.items() if n / everyone >= least_share)
+    names = F.array(*map(F.lit, sites)).cast("array<string>")
+    period = [F.floor((F.col("second") + late) / (PATHWAY_PERIOD * length)) for late in (0, length)]
+    dealt = (visits.withColumn("site", F.array_position(names, F.col("site"))).where("site > 0")
+             .select("*", F.explode(F.array_distinct(F.array(*period))).alias("period")))
     followed = (dealt.repartition("PATIENT", "period").sortWithinPartitions("PATIENT", "period", "second")
-                .mapInArrow(_followed(steps, gap), "PATIENT string, pattern string").distinct())
-    everyone = visits.agg(F.count_distinct("PATIENT").alias("_all"))
-    counts = followed.groupBy("pattern").agg(F.count(F.lit(1)).alias("patients")).crossJoin(F.broadcast(everyone))   # one row
-    return counts.select("pattern", "patients", (F.col("patients") / F.col("_all")).alias("share")).where(F.col("share") >= least_share)
+                .mapInArrow(_followed(steps, gap, len(sites)), "PATIENT string, code bigint").distinct())
+    counts = followed.groupBy("code").agg(F.count(F.lit(1)).alias("patients"))
+    digits = [F.floor(F.col("code") / (len(sites) + 1) ** place) % (len(sites) + 1) for place in range(steps)]
+    pattern = F.concat_ws(" > ", *[F.get(names, digit.cast("int") - 1) for digit in digits])   # a zero is no site
+    return counts.select(pattern.alias("pattern"), "patients", (F.col("patients") / F.lit(everyone)).alias("share")).where(F.col("share") >= least_share)

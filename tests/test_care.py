@@ -8,6 +8,7 @@ import itertools
 import os
 import random
 import re
+import time
 from collections import Counter, defaultdict
 from datetime import date, datetime, timedelta
 from decimal import Decimal
@@ -109,6 +110,18 @@ def test_pathways_equal_trying_every_chain(spark):
     assert {r.pattern for r in common} == {p for p, n in want.items() if n >= 0.05 * everyone}
 
 
+def test_pathways_of_a_very_busy_patient_take_seconds(spark):
+    """20,000 made-up visits to twelve sites within 80 days follow every possible sequence."""
+    rng = random.Random(3)
+    sites = [f"site {c}" for c in "abcdefghijkl"]
+    rows = [(str(i), "p", datetime.fromtimestamp(1_600_000_000 + i * 345).strftime("%Y-%m-%dT%H:%M:%SZ"), None, rng.choice(sites)) for i in range(20_000)]
+    visits = _visits(spark, rows).cache()
+    visits.count()
+    begun = time.monotonic()
+    assert care.care_pathway_patterns(visits).count() == 12 ** 2 + 12 ** 3 + 12 ** 4
+    assert time.monotonic() - begun < 30
+
+
 def test_readmission_curve_by_hand(spark):
     """Five stays: readmitted after 10 and 20 days; followed for 15 (death), 20 and 100 days."""
     rows = [("a1", "a", "2020-01-01T00:00:00Z", "2020-01-05T00:00:00Z", "inpatient"), ("a2", "a", "2020-01-15T00:00:00Z", "2020-01-20T00:00:00Z", "inpatient"),
