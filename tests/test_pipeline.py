@@ -11,7 +11,7 @@ import pandas as pd
 import pytest
 
 from claimlens.plans import distribution, pipeline
-from claimlens.sources.csv import read_csv_text, write_csv
+from claimlens.sources.csv import CSV_FILE_ROWS, read_csv_text, write_csv
 from claimlens.sources.landing import land_tables
 from claimlens.sources.tables import ClaimsTables, MissingTableError
 from tests.edge_tables import write_edge_tables
@@ -45,6 +45,14 @@ def test_csv_sink_quotes_and_plain_numbers(spark, scratch_dir):
     assert '"say ""hi"""' in text and "E7" not in text
 
 
+def test_large_tables_are_written_as_many_csv_files(spark, scratch_dir):
+    rows = spark.range(2 * CSV_FILE_ROWS + 5).selectExpr("id", "if(id % 1000 = 0, 'two\\nlines', 'one') note").coalesce(1)   # made-up notes
+    for single, files in ((False, 3), (True, 1)):
+        write_csv(rows, scratch_dir, single_file=single)
+        assert len([f for f in os.listdir(scratch_dir) if f.endswith(".csv")]) == files
+        assert read_csv_text(spark, scratch_dir).where("note = 'two\nlines'").count() == 2 * CSV_FILE_ROWS // 1000 + 1
+
+
 def test_report_export_replaces_output(spark, sf0001, scratch_dir):
     first = {r["report"]: r["row_count"] for r in pipeline.claims_report_export(spark, sf0001, scratch_dir).collect()}
     second = {r["report"]: r["row_count"] for r in pipeline.claims_report_export(spark, sf0001, scratch_dir).collect()}
