@@ -15,6 +15,7 @@ from claimlens.functions.rounding import ratio_half_even, ratio_half_up
 from claimlens.operators.ranking import global_row_number, global_running_sum, grouped_row_number
 from claimlens.operators.selection import kth_largest, nearest_rank_percentiles, value_at_rank
 from claimlens.operators.sequences import positioned, running_count_in_group, with_previous
+from claimlens.plans.audits import KEYED_TABLES, duplicate_key_audit
 
 
 def _values(n=3000, seed=7):
@@ -126,3 +127,13 @@ def test_selection_matches_sorting_on_generated_values(spark, spread, repeats):
     assert got == {f"t{p}": ordered[p - 1] for p in positions}
     p90 = nearest_rank_percentiles(df.withColumn("g", F.lit("all")), "v", ["g"], {"p90": 90}).first()["p90"]
     assert p90 == ordered[math.ceil(0.9 * len(values)) - 1]
+
+
+def test_key_audit_compares_whole_rows_without_shuffling_text(spark, capsys):
+    rows = [("k", None, "b", 1), ("k", "b", None, 1), ("k", "", "b", 1), ("k", "", "b", 2), ("k", "", "b", 2), ("m", "ab", "c", 1), ("m", "a", "bc", 1), ("n", "a", "b", None), ("n", "a", "b", None), (None, "a", "b", 1), (None, "a", "c", 1)]
+    table = spark.createDataFrame(rows, "Id string, NOTES string, LABEL string, SIZE long")
+    audit = duplicate_key_audit({name: table.withColumnRenamed("Id", key) for name, key in KEYED_TABLES})
+    assert {tuple(r)[1:] for r in audit.collect()} == {(11, 3, 3, 2, 2)}
+    audit.explain()
+    shuffles = [line for line in capsys.readouterr().out.splitlines() if "Exchange hashpartitioning" in line]
+    assert shuffles and not any("NOTES" in line for line in shuffles)
