@@ -19,6 +19,7 @@ from claimlens.functions.money import parse_money
 from claimlens.functions.text import blank_to_null, is_blank, trimmed
 from claimlens.functions.time import parse_utc_timestamp
 from claimlens.operators.ranking import global_row_number
+from claimlens.operators.repeats import without_repeated_rows
 from claimlens.plans import models, reports
 from claimlens.plans.audits import validate_encounters
 from claimlens.sources.csv import read_csv_text, write_csv
@@ -230,7 +231,7 @@ def warehouse_report_tables(spark: SparkSession, data_dir: str, out_dir: str) ->
 
 def dedup_claim_transactions(spark: SparkSession, claims: DataFrame, out_dir: str) -> DataFrame:
     """Write claim transactions with exact repeated rows removed; read back."""
-    claims.dropDuplicates().write.mode("overwrite").parquet(out_dir)
+    without_repeated_rows(claims).write.mode("overwrite").parquet(out_dir)
     return spark.read.parquet(out_dir)
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import math
 import random
+from collections import Counter
 from decimal import Decimal
 
 from hypothesis import given, settings
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 
 from claimlens.functions.rounding import ratio_half_even, ratio_half_up
 from claimlens.operators.ranking import global_row_number, global_running_sum, grouped_row_number
+from claimlens.operators.repeats import without_repeated_rows
 from claimlens.operators.selection import kth_largest, nearest_rank_percentiles, value_at_rank
 from claimlens.operators.sequences import positioned, running_count_in_group, with_previous
 from claimlens.plans.audits import KEYED_TABLES, duplicate_key_audit
@@ -129,6 +131,13 @@ def test_selection_matches_sorting_on_generated_values(spark, spread, repeats):
     assert p90 == ordered[math.ceil(0.9 * len(values)) - 1]
 
 
+def test_one_copy_of_each_row_is_kept(spark):
+    rows = [("a", None, "b"), ("a", "b", None), (None, "a", "b"), ("", None, None), (None, None, None), ("ab", "", "c"), ("a", "b", "c")]
+    df = spark.createDataFrame(rows + rows[:5] + rows[:2], "x string, y string, z string")
+    for most in (0, 100):
+        assert Counter(map(tuple, without_repeated_rows(df, most).collect())) == Counter(rows)
+
+
 def test_key_audit_compares_whole_rows_without_shuffling_text(spark, capsys):
     rows = [("k", None, "b", 1), ("k", "b", None, 1), ("k", "", "b", 1), ("k", "", "b", 2), ("k", "", "b", 2), ("m", "ab", "c", 1), ("m", "a", "bc", 1), ("n", "a", "b", None), ("n", "a", "b", None), (None, "a", "b", 1), (None, "a", "c", 1)]
     table = spark.createDataFrame(rows, "Id string, NOTES string, LABEL string, SIZE long")

@@ -9,6 +9,7 @@ from decimal import Decimal
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from claimlens.plans import distribution, pipeline
 from claimlens.sources.csv import CSV_FILE_ROWS, read_csv_text, write_csv
@@ -53,6 +54,14 @@ def test_large_tables_are_written_as_many_csv_files(spark, scratch_dir):
         assert read_csv_text(spark, scratch_dir).where("note = 'two\nlines'").count() == 2 * CSV_FILE_ROWS // 1000 + 1
 
 
+def test_unrepeated_rows_stay_in_their_files(spark, scratch_dir):
+    rows = spark.range(0, 4000, 1, 4).selectExpr("id", "cast(id as string) note")
+    kept = pipeline.dedup_claim_transactions(spark, rows.union(rows.where("id = 7")), scratch_dir).withColumn("file", F.input_file_name())
+    assert sorted(r["id"] for r in kept.collect()) == list(range(4000))
+    spans = kept.where("id != 7").groupBy("file").agg(F.max("id") - F.min("id") + 1 - F.count("id")).collect()
+    assert max(r[1] for r in spans) <= 1   # neighbours, but for the repeated row
+
+
 def test_report_export_replaces_output(spark, sf0001, scratch_dir):
     first = {r["report"]: r["row_count"] for r in pipeline.claims_report_export(spark, sf0001, scratch_dir).collect()}
     second = {r["report"]: r["row_count"] for r in pipeline.claims_report_export(spark, sf0001, scratch_dir).collect()}
